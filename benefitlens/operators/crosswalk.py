@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from benefitlens.functions.nulls import DEFAULT_NULL_TOKENS, null_if_token
+from benefitlens.session import cut_lineage
 
 ID_COLUMNS = ("PREVIOUS_CONTRACT_ID", "PREVIOUS_PLAN_ID", "CURRENT_CONTRACT_ID", "CURRENT_PLAN_ID")
 STRING_COLUMNS = ("PREVIOUS_CONTRACT_ID", "PREVIOUS_PLAN_ID", "PREVIOUS_PLAN_NAME",
@@ -137,7 +138,7 @@ def lineage_closure(crosswalk: DataFrame, tokens: Sequence[str] = DEFAULT_NULL_T
         year += 1
         step += 1
         if checkpoint_every and step % checkpoint_every == 0:
-            frontier = frontier.checkpoint()
+            frontier = cut_lineage(frontier)
     result = finished[0]
     for part in finished[1:]:
         result = result.unionByName(part)

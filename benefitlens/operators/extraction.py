@@ -94,3 +94,36 @@ def article_documents(articles: DataFrame) -> DataFrame:
                    F.coalesce("title", F.lit("")), F.lit("\n"),
                    F.coalesce("content", F.lit("")), F.lit("\n"))
     return articles.select("article_id", doc.alias("document"))
+
+
+# Columns of the continuously maintained records table.
+UPSERT_FIELDS = ("case_status", "subject_name", "subject_type", "settlement_amount",
+                 "restitution_amount", "resolution_date", "violation_types")
+UPSERT_COLUMNS = ("article_id", "reply_id", *UPSERT_FIELDS, "error")
+
+
+def reply_candidates(replies: DataFrame, articles: DataFrame) -> DataFrame:
+    """Each reply of a known article as a candidate record, with its rank columns.
+
+    Candidates compete per article by (usable, requested_at, reply_id): a
+    usable reply beats any failure and newer beats older.
+    """
+    p = parsed_replies(replies).join(articles.select("article_id"), "article_id", "left_semi")
+    ok = F.col("status") == J.STATUS_OK
+    rec = F.when(ok, J.record_variant("span"))
+    return p.select("article_id", "reply_id", ok.alias("usable"), "requested_at",
+                    *J.cleaned_fields(rec, UPSERT_FIELDS),
+                    F.when(~ok, F.col("status")).alias("error"))
+
+
+def candidate_order() -> list[F.Column]:
+    return [F.col("usable").desc_nulls_last(), F.col("requested_at").desc_nulls_last(),
+            F.col("reply_id").desc_nulls_last()]
+
+
+def records_view(articles: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Every article with its chosen record; articles without replies say no_reply."""
+    joined = articles.select("article_id").join(chosen.drop("usable", "requested_at", "bucket"),
+                                                "article_id", "left")
+    error = F.when(F.col("reply_id").isNull(), F.lit(NO_REPLY)).otherwise(F.col("error"))
+    return joined.select("article_id", "reply_id", *UPSERT_FIELDS, error.alias("error"))

@@ -41,24 +41,31 @@ def year_slice(df: DataFrame, year: int, date_col: str = "file_date") -> DataFra
     return df.where(in_year(date_col, year))
 
 
-def latest_version(df: DataFrame, key_cols: Sequence[str],
-                   order_cols: Sequence[str]) -> DataFrame:
-    """One row per key: the greatest by ``order_cols``, then by the remaining
-    columns in table order; NULL sorts lowest everywhere.
+def keep_first(df: DataFrame, key_cols: Sequence[str], ordering: Sequence[Column]) -> DataFrame:
+    """One row per key: the first by ``ordering``; NULL keys group together.
 
-    Expressed as ``row_number`` over a key window with an ``= 1`` filter, which
-    Spark plans with a partial window-group limit before the shuffle, so
-    repeated keys are reduced map-side. NULL keys group together.
+    ``row_number`` over a key window with an ``= 1`` filter is planned with a
+    partial window-group limit before the shuffle, so repeated keys are
+    reduced map-side.
     """
     from pyspark.sql import Window
 
-    rest = [c for c in df.columns if c not in key_cols and c not in order_cols]
-    ordering = [F.col(c).desc_nulls_last() for c in list(order_cols) + rest]
     w = Window.partitionBy(*key_cols).orderBy(*ordering)
     return (df.withColumn("__rn", F.row_number().over(w))
               .where(F.col("__rn") == 1).drop("__rn"))
 
 
+def latest_version(df: DataFrame, key_cols: Sequence[str],
+                   order_cols: Sequence[str]) -> DataFrame:
+    """One row per key: the greatest by ``order_cols``, then by the remaining
+    columns in table order; NULL sorts lowest everywhere.
+
+    NULL keys group together.
+    """
+    rest = [c for c in df.columns if c not in key_cols and c not in order_cols]
+    return keep_first(df, key_cols, [F.col(c).desc_nulls_last() for c in list(order_cols) + rest])
+
+
 # Key and tie-break order of one enrollment snapshot row (file date, plan, place).
 ENROLLMENT_KEY = ("file_date", "contract_id", "plan_id", "state", "county")
 ENROLLMENT_ORDER = ("loaded_at", "enrollment")

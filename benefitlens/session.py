@@ -7,7 +7,10 @@ set explicitly with ``spark.benefitlens.outputDir``).
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import hashlib
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.benefitlens.outputDir"
 
@@ -40,28 +43,54 @@ def build_session(master: str | None = None, app_name: str = "benefitlens",
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder of the session, or None when unset.
 
     Reads ``spark.checkpoint.dir`` or the folder set with
-    ``SparkContext.setCheckpointDir``; raises when neither is set.
+    ``SparkContext.setCheckpointDir``.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared folder")
-    return value.rstrip("/")
+    return value.rstrip("/") if value else None
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder under which jobs write their result tables."""
+    """Folder under which jobs write their result tables.
+
+    ``spark.benefitlens.outputDir`` if set, else a folder inside the shared
+    checkpoint folder, else the session's table warehouse.
+    """
     value = spark.conf.get(OUTPUT_DIR_CONF, None)
     if value:
         return value.rstrip("/")
-    return checkpoint_dir(spark) + "/benefitlens_tables"
+    ckpt = checkpoint_dir(spark)
+    if ckpt:
+        return ckpt + "/benefitlens_tables"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/benefitlens_tables"
+
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` and return a frame reading the stored copy.
 
-def table_path(spark: SparkSession, name: str) -> str:
-    return f"{output_root(spark)}/{name}"
+    Uses a reliable checkpoint when the session has a checkpoint folder,
+    otherwise a Parquet copy under the output root.
+    """
+    spark = df.sparkSession
+    if checkpoint_dir(spark):
+        return df.checkpoint(eager=True)
+    path = f"{output_root(spark)}/_materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def table_path(spark: SparkSession, name: str, scope: str | None = None) -> str:
+    """Location of result table ``name``.
+
+    Stateful results (upserted tables, stream progress) pass the input folder
+    as ``scope`` so that runs over different inputs never share state.
+    """
+    if scope is None:
+        return f"{output_root(spark)}/{name}"
+    tag = hashlib.sha1(scope.encode("utf-8")).hexdigest()[:12]
+    return f"{output_root(spark)}/{name}/{tag}"
