@@ -374,6 +374,11 @@ def deductible_change_by_organization(spark: SparkSession, base: str) -> DataFra
     return weighted_change_by(deductible_detail_frame(spark, base), "parent_organization")
 
 
+def deductible_change_by_plan_type(spark: SparkSession, base: str) -> DataFrame:
+    """Weighted change bounds per plan type, to compare MA and drug-plan members."""
+    return weighted_change_by(deductible_detail_frame(spark, base), "plan_type")
+
+
 def continuing_plans_without_offer(spark: SparkSession, base: str,
                                    terminated_status: str = TERMINATED) -> DataFrame:
     """Continuing plans whose successor has no next-year offer (unknown change)."""

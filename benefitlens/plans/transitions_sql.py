@@ -153,6 +153,7 @@ DEDUCTIBLE_CHANGE_EXCLUDING_PDP_SQL = _summary(
 DEDUCTIBLE_CHANGE_ZERO_DEDUCTIBLE_SQL = _summary("dd_curr = 0")
 DEDUCTIBLE_CHANGE_BY_STATE_SQL = _summary(keys="state")
 DEDUCTIBLE_CHANGE_BY_ORGANIZATION_SQL = _summary(keys="parent_organization")
+DEDUCTIBLE_CHANGE_BY_PLAN_TYPE_SQL = _summary(keys="plan_type")
 DEDUCTIBLE_CHANGE_REPORT_SQL = (
     f"SELECT 'all' AS cohort, * FROM ({DEDUCTIBLE_CHANGE_OVERALL_SQL}) UNION ALL "
     f"SELECT 'excluding_pdp', * FROM ({DEDUCTIBLE_CHANGE_EXCLUDING_PDP_SQL}) UNION ALL "

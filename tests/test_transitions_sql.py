@@ -26,6 +26,7 @@ CASES = [
     (T.deductible_change_report, S.DEDUCTIBLE_CHANGE_REPORT_SQL),
     (T.deductible_change_by_state, S.DEDUCTIBLE_CHANGE_BY_STATE_SQL),
     (T.deductible_change_by_organization, S.DEDUCTIBLE_CHANGE_BY_ORGANIZATION_SQL),
+    (T.deductible_change_by_plan_type, S.DEDUCTIBLE_CHANGE_BY_PLAN_TYPE_SQL),
     (T.continuing_plans_without_offer, S.CONTINUING_PLANS_WITHOUT_OFFER_SQL),
     (T.zero_deductible_loss_top_organizations, S.ZERO_DEDUCTIBLE_LOSS_TOP_ORGANIZATIONS_SQL),
     (T.deductible_change_histogram, S.DEDUCTIBLE_CHANGE_HISTOGRAM_SQL),
