@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from benefitlens.operators.snapshots import latest_enrollment_versions
 
-CONTRACT_ID_PATTERN = r"^[A-Z][0-9]{4}$"
-PLAN_ID_PATTERN = r"^[0-9]{3}$"
+CONTRACT_ID_PATTERN = r"\A[A-Z][0-9]{4}\z"
+PLAN_ID_PATTERN = r"\A[0-9]{3}\z"
 
 
 def validation_reason(contract_pattern: str = CONTRACT_ID_PATTERN,
