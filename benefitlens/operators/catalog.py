@@ -59,11 +59,15 @@ def catalog_bundle(documents: DataFrame, file_names: Sequence[str] | None) -> Da
 
 
 def catalog_prompts(prompts: DataFrame, bundle: DataFrame) -> DataFrame:
-    """Each filled prompt followed by the bundle (a single broadcast row)."""
-    joined = prompts.crossJoin(F.broadcast(bundle))
-    message = F.when(F.col("catalogs") > 0, F.concat("prompt", F.lit("\n\n"), "bundle")) \
-        .otherwise(F.col("prompt"))
-    return joined.select("profile_id", message.alias("message"), "catalogs")
+    """Each filled prompt followed by the bundle.
+
+    The bundle is one row, so it enters as scalar subqueries: computed once
+    and shipped to every task, with no join.
+    """
+    text = bundle.select("bundle").scalar()
+    count = bundle.select("catalogs").scalar()
+    message = F.when(count > 0, F.concat("prompt", F.lit("\n\n"), text)).otherwise(F.col("prompt"))
+    return prompts.select("profile_id", message.alias("message"), count.alias("catalogs"))
 
 
 def profile_dedup(profiles: DataFrame) -> DataFrame:

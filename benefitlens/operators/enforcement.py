@@ -96,12 +96,17 @@ def subject_repeat_offenders(records: DataFrame) -> DataFrame:
 
 
 def distinct_subjects(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Records with a subject, and the approximate number of distinct subjects."""
+    """Records with a subject, and the approximate number of distinct subjects.
+
+    One aggregation: each record is exploded into its name parts, the first
+    part (or the empty placeholder) counts the record once, and a
+    HyperLogLog++ sketch counts the distinct parts.
+    """
     ok = successful(records).where(F.col("subject_name").isNotNull())
-    parts = ok.select(F.explode_outer(name_parts("subject_name")).alias("p"))
-    n_records = ok.agg(F.count(F.lit(1)).alias("records"))
-    n_subjects = parts.agg(F.approx_count_distinct("p", rsd).alias("subjects"))
-    return n_records.crossJoin(n_subjects)
+    parts = ok.select(F.posexplode_outer(name_parts("subject_name")).alias("pos", "p"))
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    return parts.agg(F.count(F.when(first, 1)).alias("records"),
+                     F.approx_count_distinct("p", rsd).alias("subjects"))
 
 
 def enum_violations(usable: DataFrame) -> DataFrame:

@@ -176,18 +176,26 @@ def organization_market_share(spark: SparkSession, base: str) -> DataFrame:
 def enrollment_validation(spark: SparkSession, base: str) -> DataFrame:
     """Rows failing the key-format rules, with the first failing rule as reason.
 
-    Writes the valid rows to a clean table and the failures to a quarantine
-    table, both from one classified pass over the input.
+    One classified pass over the input is written once, partitioned by
+    outcome: ``outcome=clean`` holds the valid rows, ``outcome=quarantine``
+    the failures with their reason. Returns the quarantine.
     """
     df = _enrollment(spark, base)
-    classified = df.withColumn("reason", enr.validation_reason())
+    reason = enr.validation_reason()
+    classified = df.select(*df.columns, reason.alias("reason"),
+                           F.when(reason.isNull(), "clean").otherwise("quarantine")
+                           .alias("outcome"))
     path = table_path(spark, "enrollment_validation")
-    write_table(classified.where(F.col("reason").isNull()).drop("reason"), path + "/clean")
-    quarantine = write_table(
-        classified.where(F.col("reason").isNotNull())
-        .select("contract_id", "plan_id", "state", "county", "file_date", "reason"),
-        path + "/quarantine")
-    return quarantine
+    classified.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    stored = spark.read.schema(classified.schema).parquet(path)
+    return (stored.where(F.col("outcome") == "quarantine")
+            .select("contract_id", "plan_id", "state", "county", "file_date", "reason"))
+
+
+def enrollment_validation_clean(spark: SparkSession, base: str) -> DataFrame:
+    """The valid rows written by ``enrollment_validation``."""
+    stored = spark.read.parquet(table_path(spark, "enrollment_validation"))
+    return stored.where(F.col("outcome") == "clean").drop("reason", "outcome")
 
 
 def enrollment_monthly_trend(spark: SparkSession, base: str) -> DataFrame:

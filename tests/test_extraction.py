@@ -101,3 +101,14 @@ def test_value_cases(spark):
                      J.date_value(v).cast("string").alias("d")).collect()
     for (j, t, a, d), r in zip(VALUE_CASES, rows):
         assert (r.t, r.a, r.d) == (t, a, d), j
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_value_cases_under_ansi_settings(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        test_value_cases(spark)
+        test_status_cases(spark)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
