@@ -41,10 +41,19 @@ def enrollment_ordering(columns):
     return [F.col(c).desc_nulls_last() for c in list(ENROLLMENT_ORDER) + rest]
 
 
-def merge_enrollment(batch: DataFrame, target: str) -> DataFrame:
-    """Merge enrollment rows into the latest-version table (partitioned by month)."""
-    return merge_keep_first(batch, target, ENROLLMENT_KEY, enrollment_ordering(batch.columns),
-                            "file_date")
+# Hash buckets of the snapshot key within each month. A batch of late
+# reloads rewrites only the (month, bucket) partitions it touches; size it so
+# a bucket holds about a gigabyte at production volume.
+ENROLLMENT_BUCKETS = 4
+
+
+def merge_enrollment(batch: DataFrame, target: str,
+                     buckets: int = ENROLLMENT_BUCKETS) -> DataFrame:
+    """Merge enrollment rows into the latest-version table (month, key bucket)."""
+    keyed = batch.withColumn("bucket", bucket_of(F.struct(*ENROLLMENT_KEY[1:]), buckets))
+    merged = merge_keep_first(keyed, target, ENROLLMENT_KEY, enrollment_ordering(batch.columns),
+                              ["file_date", "bucket"])
+    return merged.drop("bucket")
 
 
 def enrollment_latest_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
@@ -53,7 +62,7 @@ def enrollment_latest_stream(spark: SparkSession, source_dir: str, schema: T.Str
     """Keep the latest version of every enrollment snapshot key as loads stream in."""
     run_file_stream(spark, source_dir, schema, checkpoint,
                     lambda b, _id: merge_enrollment(b, target), max_files_per_trigger)
-    return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
+    return spark.read.parquet(target).select(*schema.fieldNames())
 
 
 def monthly_totals(latest: DataFrame) -> DataFrame:
@@ -70,8 +79,10 @@ def enrollment_monthly_totals_stream(spark: SparkSession, source_dir: str, schem
     replaced rather than added; only the touched months' totals are rewritten.
     """
     def on_batch(batch: DataFrame, _id: int) -> None:
-        merged = merge_enrollment(batch, latest_target)
-        (monthly_totals(merged).write.mode("overwrite")
+        merge_enrollment(batch, latest_target)
+        months = [r[0] for r in batch.select("file_date").distinct().collect()]
+        latest = spark.read.parquet(latest_target).where(F.col("file_date").isin(months))
+        (monthly_totals(latest).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("file_date")
          .parquet(totals_target))
 

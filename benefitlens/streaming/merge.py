@@ -34,31 +34,56 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> Data
         return None
 
 
+def _touched_filter(touched: list, partition_cols: Sequence[str]) -> Column:
+    """Partition filter selecting exactly the touched partition tuples.
+
+    Grouped by the first partition column (a few months) with the finer
+    columns as value lists, so it prunes partitions at the scan.
+    """
+    first, rest = partition_cols[0], list(partition_cols[1:])
+    if not rest:
+        return F.col(first).isin([t[0] for t in touched])
+    by_first: dict = {}
+    for t in touched:
+        by_first.setdefault(t[0], set()).add(t[1] if len(rest) == 1 else tuple(t[1:]))
+    cond = None
+    for value, finer in by_first.items():
+        if len(rest) == 1:
+            part = (F.col(first) == F.lit(value)) & F.col(rest[0]).isin(sorted(finer))
+        else:
+            part = (F.col(first) == F.lit(value)) & F.struct(*rest).isin(
+                [F.struct(*[F.lit(x) for x in f]) for f in sorted(finer)])
+        cond = part if cond is None else cond | part
+    return cond
+
+
 def merge_keep_first(batch: DataFrame, target: str, key_cols: Sequence[str],
-                     ordering: Sequence[Column], partition_col: str) -> DataFrame:
+                     ordering: Sequence[Column], partition_cols: Sequence[str] | str
+                     ) -> DataFrame:
     """Merge ``batch`` into the table at ``target``; returns the merged partitions.
 
-    ``batch`` must carry every target column including ``partition_col``.
-    The distinct partition values of a batch are collected to prune the
-    target read: they are bounded by the table's partition count.
+    ``batch`` must carry every target column including the partition columns,
+    which must be functions of the key so a key never spans partitions. The
+    distinct partition tuples of a batch are collected to prune the target
+    read: they are bounded by the table's partition count.
     """
     spark = batch.sparkSession
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
+    touched = [tuple(r) for r in batch.select(*cols).distinct().collect()]
     if not touched:
         return batch
     existing = read_if_exists(spark, target, batch.schema)
     combined = batch
     if existing is not None:
-        combined = existing.where(F.col(partition_col).isin(touched)).unionByName(batch)
+        combined = existing.where(_touched_filter(touched, cols)).unionByName(batch)
     merged = keep_first(combined, key_cols, ordering)
     # A dynamic overwrite writes to a staging folder and swaps the touched
     # partitions in only at commit, so the old files stay readable for the
     # whole job (and for any retried task) and a failed job leaves the
     # target as it was.
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(target))
-    return spark.read.schema(batch.schema).parquet(target).where(
-        F.col(partition_col).isin(touched))
+     .partitionBy(*cols).parquet(target))
+    return spark.read.schema(batch.schema).parquet(target).where(_touched_filter(touched, cols))
 
 
 def period_batches(df: DataFrame, time_col: str, unit: str = "month"
