@@ -84,14 +84,6 @@ def _is_number(v: Column) -> Column:
     return _schema(v).rlike(_NUMERIC_SCHEMA)
 
 
-def _is_array(v: Column) -> Column:
-    return _schema(v).startswith("ARRAY")
-
-
-def _is_object(v: Column) -> Column:
-    return _schema(v).startswith("OBJECT")
-
-
 def _as_string(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
@@ -109,17 +101,23 @@ def _falsy(x: Column) -> Column:
             | F.coalesce(zero, F.lit(False)))
 
 
-def text_value(v: Column) -> Column:
+def _kind(v: Column, t: Column | None) -> Column:
+    return F.schema_of_variant(v) if t is None else t
+
+
+def text_value(v: Column, t: Column | None = None) -> Column:
     """A free-text field as one string.
 
     A string is kept unchanged; a number, boolean or object gives its JSON
-    text; a list keeps its truthy items, joined with ``'; '``.
+    text; a list keeps its truthy items, joined with ``'; '``. ``t`` is the
+    value's ``schema_of_variant`` when already computed.
     """
+    t = _kind(v, t)
     items = F.try_variant_get(v, "$", "array<variant>")
     joined = F.array_join(F.transform(F.filter(items, lambda x: ~_falsy(x)), _item_text), "; ")
-    return (F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
-            .when(_is_string(v), _as_string(v))
-            .when(_is_array(v), joined)
+    return (F.when(v.isNull() | (t == "VOID"), F.lit(None).cast("string"))
+            .when(t == "STRING", _as_string(v))
+            .when(t.startswith("ARRAY"), joined)
             .otherwise(F.to_json(v)))
 
 
@@ -135,13 +133,15 @@ def _scalar_amount(x: Column) -> Column:
             .when(_is_string(x), clean_number_text(_as_string(x))))
 
 
-def amount_value(v: Column) -> Column:
+def amount_value(v: Column, t: Column | None = None) -> Column:
     """A money or count field as a double; lists give their largest clean item."""
+    t = _kind(v, t)
     items = F.try_variant_get(v, "$", "array<variant>")
     cleaned = F.filter(F.transform(items, _scalar_amount), lambda x: x.isNotNull())
-    return (F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("double"))
-            .when(_is_array(v), F.array_max(cleaned))
-            .otherwise(_scalar_amount(v)))
+    return (F.when(v.isNull() | (t == "VOID"), F.lit(None).cast("double"))
+            .when(t.startswith("ARRAY"), F.array_max(cleaned))
+            .when(t.rlike(_NUMERIC_SCHEMA), F.try_variant_get(v, "$", "double"))
+            .when(t == "STRING", clean_number_text(_as_string(v))))
 
 
 # Month names and their three-letter forms, matched case-insensitively.
@@ -197,20 +197,22 @@ def parse_date_text(s: Column) -> Column:
             .when(t.rlike(_YEAR), _ymd(g(_YEAR, 1), F.lit(1), F.lit(1))))
 
 
-def date_value(v: Column) -> Column:
+def date_value(v: Column, t: Column | None = None) -> Column:
     """A date field: strings and numbers are read as text; anything else is NULL."""
-    text = F.when(_is_string(v), _as_string(v)).when(_is_number(v), F.to_json(v))
+    t = _kind(v, t)
+    text = F.when(t == "STRING", _as_string(v)).when(t.rlike(_NUMERIC_SCHEMA), F.to_json(v))
     return parse_date_text(text)
 
 
-def list_value(v: Column) -> Column:
+def list_value(v: Column, t: Column | None = None) -> Column:
     """A list field as ``array<string>``: a scalar becomes a one-item list."""
+    t = _kind(v, t)
     items = F.try_variant_get(v, "$", "array<variant>")
     as_items = F.transform(items, lambda x: F.when(F.is_variant_null(x), F.lit(None)
                                                     .cast("string")).otherwise(_item_text(x)))
-    return (F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("array<string>"))
-            .when(_is_array(v), as_items)
-            .otherwise(F.array(_item_text(v))))
+    return (F.when(v.isNull() | (t == "VOID"), F.lit(None).cast("array<string>"))
+            .when(t.startswith("ARRAY"), as_items)
+            .otherwise(F.array(F.when(t == "STRING", _as_string(v)).otherwise(F.to_json(v)))))
 
 
 TEXT_FIELDS = ("case_status", "subject_name", "subject_type", "subject_role", "location_city",
@@ -235,7 +237,26 @@ RECORD_FIELDS: tuple[tuple[str, str], ...] = (
 CLEANERS = {"text": text_value, "amount": amount_value, "date": date_value, "list": list_value}
 
 
+def _wanted(names):
+    return [(n, k) for n, k in RECORD_FIELDS if k != "key" and (names is None or n in names)]
+
+
 def cleaned_fields(rec: Column, names=None) -> list[Column]:
     """Cleaned columns for the extracted fields (the echoed key is never used)."""
-    wanted = [(n, k) for n, k in RECORD_FIELDS if k != "key" and (names is None or n in names)]
-    return [CLEANERS[k](field(rec, n)).alias(n) for n, k in wanted]
+    return [CLEANERS[k](field(rec, n)).alias(n) for n, k in _wanted(names)]
+
+
+def with_cleaned_fields(df, rec_col: str, keep, names=None):
+    """``keep`` columns of ``df`` plus the cleaned fields of its ``rec_col`` object.
+
+    Staged projections: each field's value is looked up once, then its type
+    once, then cleaned from those columns. This keeps every generated method
+    small enough for whole-stage code generation.
+    """
+    wanted = _wanted(names)
+    keep = list(keep)
+    vals = df.select(*keep, *[field(F.col(rec_col), n).alias(f"__v_{n}") for n, _ in wanted])
+    kinds = vals.select(*keep, *[F.col(f"__v_{n}") for n, _ in wanted],
+                        *[F.schema_of_variant(f"__v_{n}").alias(f"__t_{n}") for n, _ in wanted])
+    return kinds.select(*keep, *[CLEANERS[k](F.col(f"__v_{n}"), F.col(f"__t_{n}")).alias(n)
+                                 for n, k in wanted])

@@ -59,11 +59,12 @@ def records(articles: DataFrame, replies: DataFrame) -> DataFrame:
     chosen = chosen_replies(replies, carry=("span",))
     base = articles.select(*ARTICLE_COLUMNS).join(chosen, "article_id", "left")
     ok = F.col("status") == J.STATUS_OK
-    rec = F.when(ok, J.record_variant("span"))
-    withrec = base.withColumn("rec", rec)
-    fields = J.cleaned_fields(F.col("rec"))
     error = F.when(F.col("reply_id").isNull(), F.lit(NO_REPLY)).when(~ok, F.col("status"))
-    return withrec.select(*ARTICLE_COLUMNS, "reply_id", *fields, error.alias("error"))
+    withrec = base.select(*ARTICLE_COLUMNS, "reply_id", error.alias("error"),
+                          F.when(ok, J.record_variant("span")).alias("rec"))
+    out = J.with_cleaned_fields(withrec, "rec", [*ARTICLE_COLUMNS, "reply_id", "error"])
+    fields = [n for n, k in J.RECORD_FIELDS if k != "key"]
+    return out.select(*ARTICLE_COLUMNS, "reply_id", *fields, "error")
 
 
 def failures(articles: DataFrame, replies: DataFrame) -> DataFrame:
@@ -110,10 +111,13 @@ def reply_candidates(replies: DataFrame, articles: DataFrame) -> DataFrame:
     """
     p = parsed_replies(replies).join(articles.select("article_id"), "article_id", "left_semi")
     ok = F.col("status") == J.STATUS_OK
-    rec = F.when(ok, J.record_variant("span"))
-    return p.select("article_id", "reply_id", ok.alias("usable"), "requested_at",
-                    *J.cleaned_fields(rec, UPSERT_FIELDS),
-                    F.when(~ok, F.col("status")).alias("error"))
+    staged = p.select("article_id", "reply_id", ok.alias("usable"), "requested_at",
+                      F.when(~ok, F.col("status")).alias("error"),
+                      F.when(ok, J.record_variant("span")).alias("rec"))
+    out = J.with_cleaned_fields(staged, "rec",
+                                ["article_id", "reply_id", "usable", "requested_at", "error"],
+                                UPSERT_FIELDS)
+    return out.select("article_id", "reply_id", "usable", "requested_at", *UPSERT_FIELDS, "error")
 
 
 def candidate_order() -> list[F.Column]:

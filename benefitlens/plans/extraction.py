@@ -96,25 +96,25 @@ def _usable(spark: SparkSession, base: str) -> DataFrame:
 def extracted_text_fields(spark: SparkSession, base: str) -> DataFrame:
     """The ten free-text fields of each usable reply as strings."""
     u = _usable(spark, base)
-    return u.select("reply_id", *J.cleaned_fields(F.col("rec"), J.TEXT_FIELDS))
+    return J.with_cleaned_fields(u, "rec", ["reply_id"], J.TEXT_FIELDS)
 
 
 def extracted_amount_fields(spark: SparkSession, base: str) -> DataFrame:
     """Money and count fields of each usable reply as numbers."""
     u = _usable(spark, base)
-    return u.select("reply_id", *J.cleaned_fields(F.col("rec"), J.AMOUNT_FIELDS))
+    return J.with_cleaned_fields(u, "rec", ["reply_id"], J.AMOUNT_FIELDS)
 
 
 def extracted_date_fields(spark: SparkSession, base: str) -> DataFrame:
     """The three date fields of each usable reply as dates."""
     u = _usable(spark, base)
-    return u.select("reply_id", *J.cleaned_fields(F.col("rec"), J.DATE_FIELDS))
+    return J.with_cleaned_fields(u, "rec", ["reply_id"], J.DATE_FIELDS)
 
 
 def extracted_list_fields(spark: SparkSession, base: str) -> DataFrame:
     """Violation types and affected programs of each usable reply as string arrays."""
     u = _usable(spark, base)
-    return u.select("reply_id", *J.cleaned_fields(F.col("rec"), J.LIST_FIELDS))
+    return J.with_cleaned_fields(u, "rec", ["reply_id"], J.LIST_FIELDS)
 
 
 def extraction_enum_violations(spark: SparkSession, base: str) -> DataFrame:
