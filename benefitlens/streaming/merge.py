@@ -90,18 +90,23 @@ def period_batches(df: DataFrame, time_col: str, unit: str = "month"
                    ) -> Iterator[tuple[str, DataFrame]]:
     """Split a table into arrival batches by the period of ``time_col``.
 
-    Replays history as the loads arrived (oldest period first). The period
-    list is collected on the driver; it is bounded by the time span, not by
-    the rows.
+    Replays history as the loads arrived (oldest period first). Each batch is
+    a half-open range on ``time_col``, which reaches the Parquet scan as a
+    pushed filter, so a batch reads only the row groups of its period. The
+    period list is collected on the driver; it is bounded by the time span,
+    not by the rows.
     """
     period = F.date_trunc(unit, F.col(time_col))
-    keyed = df.withColumn("__period", period)
-    periods = sorted(r[0] for r in keyed.select("__period").distinct().collect()
-                     if r[0] is not None)
-    for p in periods:
-        yield p.isoformat(), keyed.where(F.col("__period") == F.lit(p)).drop("__period")
-    nulls = keyed.where(F.col("__period").isNull()).drop("__period")
-    yield "none", nulls
+    starts = sorted(r[0] for r in df.select(period.alias("p")).distinct().collect())
+    has_null = any(p is None for p in starts)
+    starts = [p for p in starts if p is not None]
+    for i, p in enumerate(starts):
+        cond = F.col(time_col) >= F.lit(p)
+        if i + 1 < len(starts):
+            cond = cond & (F.col(time_col) < F.lit(starts[i + 1]))
+        yield p.isoformat(), df.where(cond)
+    if has_null:
+        yield "none", df.where(F.col(time_col).isNull())
 
 
 class BatchProgress:
