@@ -8,6 +8,8 @@ another split, gives the same table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from benefitlens.operators import extraction as X
@@ -17,10 +19,20 @@ from benefitlens.streaming.jobs import merge_enrollment, merge_replies
 from benefitlens.streaming.merge import BatchProgress, period_batches, read_if_exists
 
 
-def enrollment_snapshot_upsert(spark: SparkSession, base: str, unit: str = "quarter") -> DataFrame:
-    """Merge enrollment loads, period by period of ``loaded_at``, into the current table."""
+def _target(spark: SparkSession, name: str, target: str | None) -> str:
+    # Without an explicit target each call replays into a fresh table.
+    return target or table_path(spark, f"{name}/{uuid.uuid4().hex}")
+
+
+def enrollment_snapshot_upsert(spark: SparkSession, base: str, unit: str = "quarter",
+                               target: str | None = None) -> DataFrame:
+    """Merge enrollment loads, period by period of ``loaded_at``, into the current table.
+
+    Pass ``target`` to keep one table current across runs: batches already
+    merged into it are skipped, so a stopped run resumes after the last one.
+    """
     source = read_table(spark, base, ENROLLMENT)
-    target = table_path(spark, "enrollment_snapshot_upsert", scope=base)
+    target = _target(spark, "enrollment_snapshot_upsert", target)
     progress = BatchProgress(spark, target)
     done = progress.done()
     for name, batch in period_batches(source, "loaded_at", unit):
@@ -31,11 +43,15 @@ def enrollment_snapshot_upsert(spark: SparkSession, base: str, unit: str = "quar
     return stored.select(*source.columns) if stored is not None else source.limit(0)
 
 
-def extraction_records_upsert(spark: SparkSession, base: str, unit: str = "month") -> DataFrame:
-    """Merge replies, period by period of ``requested_at``, into the records table."""
+def extraction_records_upsert(spark: SparkSession, base: str, unit: str = "month",
+                              target: str | None = None) -> DataFrame:
+    """Merge replies, period by period of ``requested_at``, into the records table.
+
+    ``target`` works as in ``enrollment_snapshot_upsert``.
+    """
     articles = read_table(spark, base, ARTICLES)
     replies = read_table(spark, base, REPLIES)
-    target = table_path(spark, "extraction_records_upsert", scope=base)
+    target = _target(spark, "extraction_records_upsert", target)
     progress = BatchProgress(spark, target)
     done = progress.done()
     for name, batch in period_batches(replies, "requested_at", unit):

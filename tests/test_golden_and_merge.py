@@ -164,3 +164,18 @@ def test_merge_ignores_batch_split_and_order(spark, small_dir):
                              enrollment_ordering(src.columns), "file_date")
         got = spark.read.schema(src.schema).parquet(target).select(*src.columns)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, trial
+
+
+def test_upsert_resumes_on_a_kept_target(spark, small_dir):
+    from benefitlens.plans import upserts
+    from benefitlens.streaming.merge import BatchProgress
+
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    first = upserts.enrollment_snapshot_upsert(spark, small_dir, target=target)
+    done = BatchProgress(spark, target).done()
+    assert done
+    again = upserts.enrollment_snapshot_upsert(spark, small_dir, target=target)
+    assert BatchProgress(spark, target).done() == done
+    assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
+    want = latest_enrollment_versions(spark.read.parquet(f"{small_dir}/plan_enrollment.parquet"))
+    assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
