@@ -54,8 +54,29 @@ def catalog_bundle(documents: DataFrame, file_names: Sequence[str] | None) -> Da
     first = (docs.groupBy("xml_text")
              .agg(F.min(F.struct("file_name", "doc_id")).alias("pos")))
     agg = first.agg(F.array_sort(F.collect_list(F.struct("pos", "xml_text"))).alias("b"))
-    return agg.select(F.array_join(F.transform("b", lambda s: s["xml_text"]), "\n\n")
-                      .alias("bundle"), F.size("b").cast("int").alias("catalogs"))
+    bundle = F.array_join(F.transform("b", lambda s: s["xml_text"]), "\n\n")
+    return agg.select(bundle.alias("bundle"), F.size("b").cast("int").alias("catalogs"),
+                      F.octet_length(bundle).cast("bigint").alias("bytes"))
+
+
+# Largest bundle attached to every prompt; it travels with each task's plan.
+MAX_BUNDLE_BYTES = 64 * 1024 * 1024
+
+
+def checked_bundle(bundle: DataFrame, max_bytes: int = MAX_BUNDLE_BYTES) -> DataFrame:
+    """Materialise the one-row bundle and refuse one larger than ``max_bytes``.
+
+    The bundle is copied into every task, so its size must be known before
+    it is used; past the limit, choose fewer catalogs.
+    """
+    from benefitlens.session import cut_lineage
+
+    stored = cut_lineage(bundle)
+    size = stored.select("bytes").first()[0] or 0
+    if size > max_bytes:
+        raise ValueError(f"the chosen catalogs hold {size} bytes, more than {max_bytes}; "
+                         "choose fewer catalog files")
+    return stored
 
 
 def catalog_prompts(prompts: DataFrame, bundle: DataFrame) -> DataFrame:
