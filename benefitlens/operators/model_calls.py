@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from benefitlens.session import default_parallelism
+
 # A model maps (system_prompt, user_prompt) to the reply text, or to a
 # (text, stop_reason) pair; it raises to report a failed call.
 Model = Callable[[str, str], "str | tuple[str, str | None]"]
@@ -65,8 +67,7 @@ def call_model(prompts: DataFrame, key_cols: list[str], factory: ModelFactory,
     ``prompts`` needs ``key_cols``, ``system_prompt`` and ``user_prompt``;
     only those columns are sent to Python.
     """
-    spark = prompts.sparkSession
-    n = partitions or spark.sparkContext.defaultParallelism
+    n = partitions or default_parallelism(prompts.sparkSession)
     narrow = prompts.select(*key_cols, "system_prompt", "user_prompt").repartition(n, *key_cols)
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
                            for f in narrow.schema.fields if f.name in key_cols)

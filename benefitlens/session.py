@@ -51,10 +51,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
+        try:
+            value = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a SparkContext handle (Spark Connect)
+            value = None
     return value.rstrip("/") if value else None
 
 
+def default_parallelism(spark: SparkSession) -> int:
+    """Task slots to spread per-row work over (falls back to shuffle partitions)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # sessions without a SparkContext handle (Spark Connect)
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their result tables.
 
