@@ -72,6 +72,7 @@ def latest_reply_per_article(spark: SparkSession, base: str) -> DataFrame:
 
 
 def extraction_records_frame(spark: SparkSession, base: str) -> DataFrame:
+    """The typed record table as a lazy plan (not written)."""
     return X.records(_articles(spark, base), _replies(spark, base))
 
 
@@ -128,44 +129,55 @@ def model_call_attempts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def case_status_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Successfully extracted records per case status, with subject-type counts."""
     return E.case_status_counts(extraction_records_frame(spark, base))
 
 
 def top_settlements(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
+    """The n records with the largest settlement amounts (a top-n report)."""
     return E.top_settlements(extraction_records_frame(spark, base), n)
 
 
 def enforcement_totals_by_state_year(spark: SparkSession, base: str) -> DataFrame:
+    """Records and settlement/restitution dollars per state and resolution year."""
     return E.totals_by_state_year(extraction_records_frame(spark, base))
 
 
 def violation_type_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Records and mentions per normalised violation type."""
     return E.violation_type_counts(extraction_records_frame(spark, base))
 
 
 def violation_type_heavy_hitters_approx(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The k violation types named by the most records."""
     return E.violation_type_heavy_hitters(extraction_records_frame(spark, base), k)
 
 
 def restitution_by_program(spark: SparkSession, base: str) -> DataFrame:
+    """Restitution and settlement dollars per affected health program."""
     return E.restitution_by_program(extraction_records_frame(spark, base))
 
 
 def subject_repeat_offenders(spark: SparkSession, base: str) -> DataFrame:
+    """Named subjects found on two or more different pages."""
     return E.subject_repeat_offenders(extraction_records_frame(spark, base))
 
 
 def distinct_subjects_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Records with a subject and the approximate number of distinct subjects."""
     return E.distinct_subjects(extraction_records_frame(spark, base))
 
 
 def article_url_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Pages crawled under two or more ids, with the id to keep."""
     return E.url_duplicates(_articles(spark, base))
 
 
 def article_text_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Characters, words and lines per article, to plan model cost and spot empty pages."""
     return E.text_stats(_articles(spark, base))
 
 
 def enforcement_monthly_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Articles and distinct pages per publication month and agency."""
     return E.monthly_trend(_articles(spark, base))

@@ -90,6 +90,7 @@ def plan_successors(spark: SparkSession, base: str, year: int = CURR_YEAR) -> Da
 
 
 def plan_exit_impact_frame(spark: SparkSession, base: str, year: int = CURR_YEAR) -> DataFrame:
+    """Members by plan type and crosswalk status, as a lazy plan (not written)."""
     snap = _snapshot(spark, base).select("contract_id", "plan_id", "plan_type", "enrollment")
     joined = attach_successors(snap, _pairs(spark, base, year))
     return joined.groupBy("plan_type", "cw_status").agg(F.sum("enrollment").alias("count"))
