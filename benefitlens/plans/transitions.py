@@ -102,6 +102,21 @@ def plan_exit_impact(spark: SparkSession, base: str, year: int = CURR_YEAR) -> D
                        table_path(spark, "plan_exit_impact"))
 
 
+def successor_plan_inflow(spark: SparkSession, base: str, year: int = CURR_YEAR) -> DataFrame:
+    """Latest-snapshot members arriving in each next-year plan, from all predecessors.
+
+    The reverse view of the crosswalk: consolidated plans show several
+    predecessors; members of plans without a successor (terminated or
+    unmatched) are left out.
+    """
+    succ = plan_successors(spark, base, year).where(
+        F.col("cid_next").isNotNull() & F.col("pid_next").isNotNull())
+    return succ.groupBy("cid_next", "pid_next").agg(
+        F.count_distinct("contract_id", "plan_id").alias("predecessors"),
+        F.sum("enrollment").alias("members"),
+        F.array_sort(F.collect_set("cw_status")).alias("statuses"))
+
+
 def plan_exit_impact_history(spark: SparkSession, base: str) -> DataFrame:
     """Plan exit impact per crosswalk year, each with that year's last snapshot.
 

@@ -37,6 +37,14 @@ WITH {_PAIRS_2024}, {_SNAP}, {_JOINED}
 SELECT plan_type, cw_status, CAST(sum(enrollment) AS BIGINT) AS count FROM joined GROUP BY ALL
 """
 
+SUCCESSOR_PLAN_INFLOW_SQL = f"""
+WITH {_PAIRS_2024}, {_SNAP}, {_JOINED}
+SELECT cid_next, pid_next, count(DISTINCT (contract_id, plan_id)) AS predecessors,
+       CAST(sum(enrollment) AS BIGINT) AS members,
+       list_sort(list(DISTINCT cw_status) FILTER (WHERE cw_status IS NOT NULL)) AS statuses
+FROM joined WHERE cid_next IS NOT NULL AND pid_next IS NOT NULL GROUP BY ALL
+"""
+
 LATEST_ENROLLMENT_SNAPSHOT_SQL = f"""WITH {_SNAP} SELECT * FROM snap"""
 
 CROSSWALK_DEDUP_SQL = f"""WITH {_PAIRS_2024} SELECT * FROM pairs"""

@@ -38,6 +38,7 @@ CASES = [
     (T.enrollment_month_over_month_change, S.ENROLLMENT_MONTH_OVER_MONTH_CHANGE_SQL),
     (T.enrollment_latest_versions, S.ENROLLMENT_SNAPSHOT_UPSERT_SQL),
     (T.plan_exit_impact_history, S.PLAN_EXIT_IMPACT_HISTORY_SQL),
+    (T.successor_plan_inflow, S.SUCCESSOR_PLAN_INFLOW_SQL),
     (T.terminated_members_by_county, S.TERMINATED_MEMBERS_BY_COUNTY_SQL),
     (T.terminated_members_by_organization, S.TERMINATED_MEMBERS_BY_ORGANIZATION_SQL),
     (T.organization_market_share, S.ORGANIZATION_MARKET_SHARE_SQL),
