@@ -8,7 +8,6 @@ also write their tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from benefitlens.functions import json_fields as J
 from benefitlens.operators import enforcement as E

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from benefitlens.operators import extraction as X
 from benefitlens.operators.snapshots import ENROLLMENT_KEY, ENROLLMENT_ORDER
-from benefitlens.streaming.merge import bucket_of, merge_keep_first, read_if_exists
+from benefitlens.streaming.merge import bucket_of, merge_keep_first
 
 
 def run_file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, checkpoint: str,
@@ -120,10 +120,6 @@ def merge_replies(batch: DataFrame, articles: DataFrame, target: str,
     return merge_keep_first(cand, target, ["article_id"], X.candidate_order(), "bucket")
 
 
-def chosen_records(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame | None:
-    return read_if_exists(spark, target, schema)
-
-
 def extraction_records_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
                               articles: DataFrame, target: str, checkpoint: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:

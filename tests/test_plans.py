@@ -55,3 +55,12 @@ def test_partition_count_changes_nothing(spark, sf_dir):
     def key(rows):
         return sorted((r.state, r.members, round(r.sum_wt_dd_diff_max or 0, 6)) for r in rows)
     assert key(one) == key(seven)
+
+
+def test_validation_splits_the_input_exactly(spark, sf_dir):
+    quarantine = T.enrollment_validation(spark, sf_dir)
+    clean = T.enrollment_validation_clean(spark, sf_dir)
+    src = spark.read.parquet(f"{sf_dir}/plan_enrollment.parquet")
+    assert quarantine.count() + clean.count() == src.count()
+    assert clean.exceptAll(src).count() == 0
+    assert quarantine.where(F.col("reason").isNull()).count() == 0
