@@ -48,7 +48,5 @@ def ingest_crosswalk_files(spark: SparkSession, files_by_year: dict[int, str], t
     df = frames[0]
     for f in frames[1:]:
         df = df.unionByName(f)
-    write_table(df, target, partition_by=["crosswalk_year"], dynamic_partitions=True)
-    stored = spark.read.parquet(target)
-    return stored.select(F.col("crosswalk_year").cast("int").alias("crosswalk_year"),
-                         *STRING_COLUMNS)
+    written = write_table(df, target, partition_by=["crosswalk_year"], dynamic_partitions=True)
+    return written.select("crosswalk_year", *STRING_COLUMNS)
