@@ -54,10 +54,10 @@ def chosen_replies(replies: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
     return agg.select("article_id", "c.*", "attempts")
 
 
-def records(articles: DataFrame, replies: DataFrame) -> DataFrame:
-    """The typed record table: article columns, chosen reply id, 18 fields, error."""
-    chosen = chosen_replies(replies, carry=("span",))
-    base = articles.select(*ARTICLE_COLUMNS).join(chosen, "article_id", "left")
+def records_from_chosen(articles: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The typed record table from articles and their chosen replies (with ``span``)."""
+    base = articles.select(*ARTICLE_COLUMNS).join(
+        chosen.select("article_id", "reply_id", "status", "span"), "article_id", "left")
     ok = F.col("status") == J.STATUS_OK
     error = F.when(F.col("reply_id").isNull(), F.lit(NO_REPLY)).when(~ok, F.col("status"))
     withrec = base.select(*ARTICLE_COLUMNS, "reply_id", error.alias("error"),
@@ -67,15 +67,27 @@ def records(articles: DataFrame, replies: DataFrame) -> DataFrame:
     return out.select(*ARTICLE_COLUMNS, "reply_id", *fields, "error")
 
 
-def failures(articles: DataFrame, replies: DataFrame) -> DataFrame:
+def failures_from_chosen(articles: DataFrame, chosen: DataFrame) -> DataFrame:
     """Articles whose chosen reply is not usable, with the raw reply kept."""
-    chosen = chosen_replies(replies, carry=("reply_text", "error_message"))
     failed = chosen.where(F.col("status") != J.STATUS_OK)
     return (failed.join(articles.select("article_id"), "article_id", "left_semi")
             .select("article_id", "reply_id", "status", "attempts", "reply_text",
                     "error_message"))
 
 
+FAILURE_CARRY = ("span", "reply_text", "error_message")
+
+
+def records(articles: DataFrame, replies: DataFrame) -> DataFrame:
+    """The typed record table: article columns, chosen reply id, 18 fields, error."""
+    return records_from_chosen(articles, chosen_replies(replies, carry=("span",)))
+
+
+def failures(articles: DataFrame, replies: DataFrame) -> DataFrame:
+    """Articles whose chosen reply is not usable, with the raw reply kept."""
+    return failures_from_chosen(articles, chosen_replies(replies, carry=FAILURE_CARRY))
+
+
 def pending(articles: DataFrame, replies: DataFrame) -> DataFrame:
     """Articles without a usable reply: the next run's work list."""
     p = parsed_replies(replies)

@@ -13,7 +13,7 @@ from benefitlens.functions import json_fields as J
 from benefitlens.operators import enforcement as E
 from benefitlens.operators import extraction as X
 from benefitlens.operators import prompts as P
-from benefitlens.session import table_path
+from benefitlens.session import cut_lineage, table_path
 from benefitlens.sources.sinks import write_table
 from benefitlens.sources.tables import ARTICLES, REPLIES, read_table
 
@@ -76,10 +76,17 @@ def extraction_records_frame(spark: SparkSession, base: str) -> DataFrame:
 
 
 def extraction_records(spark: SparkSession, base: str) -> DataFrame:
-    """The typed record table; writes it and the quarantine of failed articles."""
-    stored = write_table(extraction_records_frame(spark, base),
+    """The typed record table; writes it and the quarantine of failed articles.
+
+    Replies are parsed and chosen once per article; that table is stored and
+    both outputs are derived from it.
+    """
+    articles = _articles(spark, base)
+    chosen = cut_lineage(X.chosen_replies(_replies(spark, base), carry=X.FAILURE_CARRY))
+    stored = write_table(X.records_from_chosen(articles, chosen),
                          table_path(spark, "extraction_records"))
-    extraction_failures_quarantine(spark, base)
+    write_table(X.failures_from_chosen(articles, chosen),
+                table_path(spark, "extraction_failures_quarantine"))
     return stored
 
 

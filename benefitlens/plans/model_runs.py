@@ -84,8 +84,9 @@ def enforcement_extraction_run(spark: SparkSession, base: str, factory: ModelFac
     articles = read_table(spark, base, ARTICLES)
     replies, _ = reply_store(spark, base, workspace)
     ws = _workspace(spark, base, workspace)
-    records = write_table(X.records(articles, replies), ws + "/records")
-    write_table(X.failures(articles, replies), ws + "/quarantine")
+    chosen = write_table(X.chosen_replies(replies, carry=X.FAILURE_CARRY), ws + "/chosen")
+    records = write_table(X.records_from_chosen(articles, chosen), ws + "/records")
+    write_table(X.failures_from_chosen(articles, chosen), ws + "/quarantine")
     return records.select(*RUN_COLUMNS)
 
 
