@@ -179,3 +179,28 @@ def test_upsert_resumes_on_a_kept_target(spark, small_dir):
     assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
     want = latest_enrollment_versions(spark.read.parquet(f"{small_dir}/plan_enrollment.parquet"))
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
+
+
+def test_lineage_over_many_years_cuts_lineage(spark):
+    # Invented six-year chain: A renews each year, B is split in year 2 and
+    # terminated in year 4, C appears only as a successor.
+    rows = []
+    for y in range(2020, 2026):
+        rows.append((y, "A", "001", "A", "001", "Renewal Plan"))
+    rows += [(2020, "B", "001", "B", "001", "Renewal Plan"),
+             (2021, "B", "001", "B", "001", "Split Plan"), (2021, "B", "001", "C", "001", "Split Plan"),
+             (2022, "B", "001", "B", "001", "Renewal Plan"), (2022, "C", "001", "C", "001", "Renewal Plan"),
+             (2023, "B", "001", "", "NA", "Terminated/Non-renewed Contract")]
+    df = spark.createDataFrame(
+        [(y, a, b, "n", c, d, "n", s) for y, a, b, c, d, s in rows],
+        "crosswalk_year int, PREVIOUS_CONTRACT_ID string, PREVIOUS_PLAN_ID string, "
+        "PREVIOUS_PLAN_NAME string, CURRENT_CONTRACT_ID string, CURRENT_PLAN_ID string, "
+        "CURRENT_PLAN_NAME string, STATUS string")
+    from benefitlens.operators.crosswalk import lineage_closure
+
+    rows_out = lineage_closure(df, checkpoint_every=2).collect()
+    got = {(r.origin_contract_id, r.final_contract_id, r.final_year): r.paths for r in rows_out}
+    assert got == {("A", "A", 2026): 1, ("B", None, 2024): 1, ("B", "C", 2023): 1}
+    full = {(r.origin_contract_id, r.origin_plan_id, r.final_contract_id, r.final_plan_id,
+             r.final_year): r.paths for r in rows_out}
+    assert full == _lineage_brute_force([(y, a, b, c, d) for y, a, b, c, d, _ in rows])

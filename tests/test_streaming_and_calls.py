@@ -123,3 +123,18 @@ def test_preview_caps_calls(spark, sf_dir):
     first_two = extraction.preview_articles(spark, sf_dir, n=2).select("article_id")
     _same(out.select("article_id"), first_two)
     assert os.path.isdir(ws + "/replies_appended")
+
+
+def _project_model(system, user):
+    # Invented answer: echoes how many catalogs the request carried.
+    return f"{user.count('<dataset ')} catalogs"
+
+
+def test_catalog_prompt_answers(spark, small_dir):
+    from benefitlens.plans import catalog
+
+    out = model_runs.catalog_prompt_answers(spark, small_dir, lambda: _project_model)
+    profiles = spark.read.parquet(f"{small_dir}/org_profiles.parquet")
+    assert out.count() == profiles.count()
+    n = catalog.catalog_prompts(spark, small_dir).select("catalogs").first()[0]
+    assert {r.answer for r in out.collect()} == {f"{n} catalogs"}
