@@ -141,6 +141,20 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
+def smallest_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Position of the smallest hash in each ``width`` neighbouring ones, the first if equal."""
+    n = len(hashes)
+    if n < width:
+        return np.zeros(0, np.int64)
+    place = np.uint64(2**28 - 1)
+    packed = np.full(-(-n // width) * width, np.uint64(2**64 - 1))
+    packed[:n] = (hashes & ~place) | np.arange(n, dtype=np.uint64)
+    rows = packed.reshape(-1, width)
+    ahead = np.minimum.accumulate(rows, axis=1).ravel()
+    behind = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
+    return (np.minimum(behind[:n - width + 1], ahead[width - 1:n]) & place).astype(np.int64)
+
+
 def signed(values: np.ndarray) -> pa.Array:
     """Unsigned 64-bit hashes as the bigint column that Spark can hold."""
     return pa.array(values.view(np.int64))
