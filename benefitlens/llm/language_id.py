@@ -175,10 +175,11 @@ def train(documents: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
 def identify(documents: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ()) -> DataFrame:
     """doc_id, lang_pred and score of each row, after the columns named in ``keep``.
 
-    ``lang_pred`` is ``und``, with score 0, if the text is null or has no letter.
+    ``lang_pred`` is ``und``, with score 0, if the text is null or has no letter. Columns of
+    these names in ``documents`` are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    names = [c for c in keep if c != "doc_id"]
+    names = [c for c in keep if c not in ("doc_id", "lang_pred", "score")]
     rows = documents.select(F.col("doc_id").cast("long"), *names,
                             *([] if "text" in names else [F.col("text").cast("string")]))
 
