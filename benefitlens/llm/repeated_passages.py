@@ -1,9 +1,9 @@
 """Remove every passage of 200 bytes or more that stands anywhere else in a corpus.
 
 The corpus goes into a family of suffix arrays. Each new batch is sorted into an array
-of its own and scanned, merged with the existing ones, for suffixes that begin alike.
-Before a batch is added, arrays of about equal size are merged, so there are
-never more than about log2(batches) of them.
+of its own and scanned together with the existing ones for suffixes that begin alike.
+In the same pass, arrays of about equal size are merged, so there are never more
+than about log2(batches) of them.
 
 An array does not hold every suffix. Of all 64-byte strings in a 200-byte window, the one
 with the smallest hash is the window's anchor, and only suffixes at anchors are indexed: one in
@@ -28,12 +28,13 @@ from pyspark.sql import functions as F
 
 from benefitlens.llm import text_arrays as T
 from benefitlens.llm.sorted_runs import shared_keys
-from benefitlens.llm.storage import store
+from benefitlens.llm.storage import discard, store
 from benefitlens.sources.tables import read_table
 
 PASSAGE_BYTES = 200
 ANCHOR_BYTES = 64
-BATCHES = 4
+BATCHES = 2
+KEYS = ("key", "whole", "owner", "start", "n")
 ENTRY = "key long, whole long, owner long, start int, n int, batch int"
 
 
@@ -62,28 +63,39 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class SuffixArrays:
-    """Sorted arrays of the batches added so far."""
+    """Sorted arrays of the batches added so far, the largest first."""
 
     def __init__(self):
         self.levels: list[tuple[int, DataFrame]] = []
 
     def add(self, entries: DataFrame) -> DataFrame:
-        """Add a batch. Returns the entries, old ones too, that begin like another one."""
-        while len(self.levels) > 1 and self.levels[-2][0] < 2 * self.levels[-1][0]:
-            (_, one), (_, two) = self.levels.pop(), self.levels.pop()
-            merged = self._sorted(one.union(two))
-            self.levels.append((merged.count(), merged))
-        array = self._sorted(entries)
-        together = array
+        """Add a batch. Returns the entries, old ones too, that begin like another one.
+
+        Arrays of up to about its size are merged with the new one in the same pass that scans them.
+        """
+        size, merged = entries.count(), []
+        while self.levels and self.levels[-1][0] < 2 * size:
+            n, level = self.levels.pop()
+            size += n
+            merged.append(level)
+        array = entries.select(*KEYS)
+        for level in merged:
+            array = array.union(level.select(*KEYS))
+        array = store(shared_keys(array, "key", "owner", "start", mark=True), passing=True)
+        found = array.where("shared").select(*KEYS)
         for _, level in self.levels:
-            together = together.union(level)
-        self.levels.append((array.count(), array))
-        return store(shared_keys(together, "key", "owner", "start"))
+            found = found.union(shared_keys(
+                entries.select(*KEYS).union(level.select(*KEYS)), "key", "owner", "start"))
+        found = store(found)
+        for level in merged:
+            discard(level)
+        self.levels.append((size, array))
+        return found
 
-    @staticmethod
-    def _sorted(entries: DataFrame) -> DataFrame:
-        return store(entries.repartitionByRange("key", "owner", "start")
-                     .sortWithinPartitions("key"))
+    def close(self) -> None:
+        """Delete the arrays."""
+        while self.levels:
+            discard(self.levels.pop()[1])
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,11 +121,13 @@ def _owned(documents: DataFrame) -> DataFrame:
 def repeated_windows(documents: DataFrame) -> DataFrame:
     """owner and its list of (start, n): n windows from start on repeat. Needs doc_id and text."""
     docs = _owned(documents).select("owner", F.col("text").cast("string"))
-    entries = store(docs.mapInArrow(_entries, ENTRY), partition_by="batch")
+    entries = store(docs.mapInArrow(_entries, ENTRY), partition_by="batch", passing=True)
     index, found = SuffixArrays(), None
     for batch in range(BATCHES):
         hits = index.add(entries.where(F.col("batch") == batch))
         found = hits if found is None else found.union(hits)
+    index.close()
+    discard(entries)
     found = found.dropDuplicates(["owner", "start"])
 
     # One entry for each different whole; those that stand more than once repeat altogether.

@@ -8,14 +8,30 @@ from pyspark.sql import DataFrame
 
 from benefitlens.session import output_root
 
+#: Frames returned by ``store`` in this run that ``discard`` may be asked to delete.
+_written: dict[int, tuple[DataFrame, str]] = {}
 
-def store(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+
+def store(df: DataFrame, partition_by: str | None = None, passing: bool = False) -> DataFrame:
     """Write ``df`` to a new folder in shared storage and return a frame that reads it.
 
     Later steps then start from the written rows: a lost executor costs them no
-    recomputation, and rows are read as they were written.
+    recomputation, and rows are read as they were written. A ``passing`` table can be
+    deleted with ``discard`` once nothing reads it any more.
     """
     path = f"{output_root(df.sparkSession)}/corpus/{uuid.uuid4().hex}"
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
     writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    if passing:
+        _written[id(stored)] = stored, path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Delete the files behind a frame that ``store`` returned in this run; nothing else."""
+    frame, path = _written.pop(id(stored), (None, None))
+    if frame is stored:
+        where = stored.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+        where.getFileSystem(stored.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(
+            where, True)
