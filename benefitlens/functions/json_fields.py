@@ -163,7 +163,7 @@ def _ymd(y: Column, m: Column, d: Column) -> Column:
     return F.try_to_date(text, "yyyy-MM-dd")
 
 
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
+_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?))?$"
 _COMPACT = r"^([0-9]{4})([0-9]{2})([0-9]{2})$"
 _SLASHED = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 _NAMED_DAY = r"^([A-Za-z]+) +([0-9]{1,2}), *([0-9]{4})$"

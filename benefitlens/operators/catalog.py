@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from benefitlens.functions.templates import fill_template
-
 _TRIM = r"(?U)^\s+|\s+$"
 
 
@@ -43,40 +41,18 @@ def repeated_fields(fields: DataFrame) -> DataFrame:
         .where(F.col("occurrences") >= 2))
 
 
-def catalog_bundle(documents: DataFrame, file_names: Sequence[str] | None) -> DataFrame:
+def catalog_bundle(documents: DataFrame, file_names: Sequence[str]) -> DataFrame:
     """One row: the chosen readable catalogs joined with blank lines, and their count.
 
     The chosen files are a caller-supplied list, so the bundle is bounded by
     that choice; identical texts are kept once, at their first position.
     """
-    docs = documents if file_names is None else documents.where(
-        F.col("file_name").isin(list(file_names)))
+    docs = documents.where(F.col("file_name").isin(list(file_names)))
     first = (docs.groupBy("xml_text")
              .agg(F.min(F.struct("file_name", "doc_id")).alias("pos")))
     agg = first.agg(F.array_sort(F.collect_list(F.struct("pos", "xml_text"))).alias("b"))
     bundle = F.array_join(F.transform("b", lambda s: s["xml_text"]), "\n\n")
-    return agg.select(bundle.alias("bundle"), F.size("b").cast("int").alias("catalogs"),
-                      F.octet_length(bundle).cast("bigint").alias("bytes"))
-
-
-# Largest bundle attached to every prompt; it travels with each task's plan.
-MAX_BUNDLE_BYTES = 64 * 1024 * 1024
-
-
-def checked_bundle(bundle: DataFrame, max_bytes: int = MAX_BUNDLE_BYTES) -> DataFrame:
-    """Materialise the one-row bundle and refuse one larger than ``max_bytes``.
-
-    The bundle is copied into every task, so its size must be known before
-    it is used; past the limit, choose fewer catalogs.
-    """
-    from benefitlens.session import cut_lineage
-
-    stored = cut_lineage(bundle)
-    size = stored.select("bytes").first()[0] or 0
-    if size > max_bytes:
-        raise ValueError(f"the chosen catalogs hold {size} bytes, more than {max_bytes}; "
-                         "choose fewer catalog files")
-    return stored
+    return agg.select(bundle.alias("bundle"), F.size("b").cast("int").alias("catalogs"))
 
 
 def catalog_prompts(prompts: DataFrame, bundle: DataFrame) -> DataFrame:
@@ -106,7 +82,3 @@ def profile_dedup(profiles: DataFrame) -> DataFrame:
     return groups.select(keep.alias("profile_id"),
                          F.filter("ids", lambda i: i != keep).alias("copy_ids"), "copies")
 
-
-def fill_profiles(profiles: DataFrame, template: str) -> DataFrame:
-    values = {c: F.col(c) for c in ("company_type", "core_business", "objective")}
-    return profiles.select("profile_id", fill_template(template, values).alias("prompt"))

@@ -115,13 +115,13 @@ UPSERT_FIELDS = ("case_status", "subject_name", "subject_type", "settlement_amou
 UPSERT_COLUMNS = ("article_id", "reply_id", *UPSERT_FIELDS, "error")
 
 
-def reply_candidates(replies: DataFrame, articles: DataFrame) -> DataFrame:
-    """Each reply of a known article as a candidate record, with its rank columns.
+def reply_candidates(replies: DataFrame) -> DataFrame:
+    """Each reply as a candidate record, with its rank columns.
 
     Candidates compete per article by (usable, requested_at, reply_id): a
     usable reply beats any failure and newer beats older.
     """
-    p = parsed_replies(replies).join(articles.select("article_id"), "article_id", "left_semi")
+    p = parsed_replies(replies)
     ok = F.col("status") == J.STATUS_OK
     staged = p.select("article_id", "reply_id", ok.alias("usable"), "requested_at",
                       F.when(~ok, F.col("status")).alias("error"),

@@ -25,8 +25,7 @@ Indictment, Arrest
   location_state        string
   settlement_amount     number   - US dollars, digits only
   restitution_amount    number   - US dollars, digits only
-  violation_types       array of strings - for example fraud, kickbacks, false claims, \
-documentation fraud, drug diversion, patient abuse
+  violation_types       array of strings - each violation the article names
   violation_start_date  string   - YYYY-MM-DD, or YYYY when only the year is known
   violation_end_date    string   - YYYY-MM-DD, or YYYY when only the year is known
   affected_programs     array of strings - for example Medicare, Medicaid
@@ -47,16 +46,15 @@ the schema in your instructions.
 
 # Project-ideas request filled per organisation.
 PROJECT_IDEAS_TEMPLATE = """\
-We want to find data projects with a high return for our organisation.
+Which questions should we answer with data first?
 
-ORGANISATION
-- Type: {company_type}
-- Core business: {core_business}
-- Objectives: {objective}
+We are: {company_type}
+We mainly do: {core_business}
+This year we want to: {objective}
 
-Using the attached data catalogs, propose one or two projects. For each give: a summary and \
-the expected benefit; the tables and fields it needs and what each contributes; how the data \
-would be combined and checked; and a plan with milestones."""
+Only use fields that the data catalogs below define, and name each one you rely on. Rank your \
+suggestions by what they would save or earn us against the work they take, and say what could \
+prove each of them wrong."""
 
 
 def extraction_prompts(articles: DataFrame, system_prompt: str = EXTRACTION_SYSTEM_PROMPT,

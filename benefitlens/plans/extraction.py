@@ -13,7 +13,7 @@ from benefitlens.functions import json_fields as J
 from benefitlens.operators import enforcement as E
 from benefitlens.operators import extraction as X
 from benefitlens.operators import prompts as P
-from benefitlens.session import cut_lineage, table_path
+from benefitlens.session import cut_lineage, result_path
 from benefitlens.sources.sinks import write_table
 from benefitlens.sources.tables import ARTICLES, REPLIES, read_table
 
@@ -84,16 +84,16 @@ def extraction_records(spark: SparkSession, base: str) -> DataFrame:
     articles = _articles(spark, base)
     chosen = cut_lineage(X.chosen_replies(_replies(spark, base), carry=X.FAILURE_CARRY))
     stored = write_table(X.records_from_chosen(articles, chosen),
-                         table_path(spark, "extraction_records"))
+                         result_path(spark, "extraction_records", base))
     write_table(X.failures_from_chosen(articles, chosen),
-                table_path(spark, "extraction_failures_quarantine"))
+                result_path(spark, "extraction_records_quarantine", base))
     return stored
 
 
 def extraction_failures_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Articles whose chosen reply failed, with the raw reply; writes the table."""
     return write_table(X.failures(_articles(spark, base), _replies(spark, base)),
-                       table_path(spark, "extraction_failures_quarantine"))
+                       result_path(spark, "extraction_failures_quarantine", base))
 
 
 def _usable(spark: SparkSession, base: str) -> DataFrame:

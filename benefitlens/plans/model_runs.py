@@ -9,13 +9,15 @@ the articles that are still pending.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benefitlens.operators import extraction as X
 from benefitlens.operators import prompts as P
 from benefitlens.operators.model_calls import ModelFactory, call_model, with_new_ids
-from benefitlens.plans.catalog import catalog_prompts
+from benefitlens.plans.catalog import STUDY_CATALOGS, catalog_prompts
 from benefitlens.session import table_path
 from benefitlens.sources.sinks import write_table
 from benefitlens.sources.tables import ARTICLES, REPLIES, read_table
@@ -95,7 +97,7 @@ PROJECT_SYSTEM_PROMPT = ("You are a health-data strategist. Propose practical pr
 
 
 def catalog_prompt_answers(spark: SparkSession, base: str, factory: ModelFactory,
-                           file_names=None, partitions: int | None = None,
+                           file_names: Sequence[str] = STUDY_CATALOGS, partitions: int | None = None,
                            retries: int = 0) -> DataFrame:
     """Send each organisation's catalog prompt to the model and store the answers."""
     prompts = catalog_prompts(spark, base, file_names=file_names).select(

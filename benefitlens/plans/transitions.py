@@ -28,7 +28,7 @@ from benefitlens.operators.landscape import (county_bounds, county_offers,
                                              sentinel_for, state_bounds, statewide_offers)
 from benefitlens.operators.snapshots import (latest_enrollment_versions, latest_snapshot,
                                              year_slice)
-from benefitlens.session import table_path
+from benefitlens.session import result_path, table_path
 from benefitlens.sources.sinks import write_table
 from benefitlens.sources.tables import (CROSSWALK, ENROLLMENT, LANDSCAPE, REQUIRED_COLUMNS,
                                         read_table, require_columns)
@@ -99,7 +99,7 @@ def plan_exit_impact_frame(spark: SparkSession, base: str, year: int = CURR_YEAR
 def plan_exit_impact(spark: SparkSession, base: str, year: int = CURR_YEAR) -> DataFrame:
     """Latest-snapshot members by plan type and crosswalk status; writes the table."""
     return write_table(plan_exit_impact_frame(spark, base, year),
-                       table_path(spark, "plan_exit_impact"))
+                       result_path(spark, "plan_exit_impact", base))
 
 
 def successor_plan_inflow(spark: SparkSession, base: str, year: int = CURR_YEAR) -> DataFrame:
@@ -201,7 +201,7 @@ def enrollment_validation(spark: SparkSession, base: str) -> DataFrame:
     classified = df.select(*df.columns, reason.alias("reason"),
                            F.when(reason.isNull(), "clean").otherwise("quarantine")
                            .alias("outcome"))
-    path = table_path(spark, "enrollment_validation")
+    path = table_path(spark, "enrollment_validation", scope=base)
     classified.write.mode("overwrite").partitionBy("outcome").parquet(path)
     stored = spark.read.schema(classified.schema).parquet(path)
     return (stored.where(F.col("outcome") == "quarantine")
@@ -210,7 +210,7 @@ def enrollment_validation(spark: SparkSession, base: str) -> DataFrame:
 
 def enrollment_validation_clean(spark: SparkSession, base: str) -> DataFrame:
     """The valid rows written by ``enrollment_validation``."""
-    stored = spark.read.parquet(table_path(spark, "enrollment_validation"))
+    stored = spark.read.parquet(table_path(spark, "enrollment_validation", scope=base))
     return stored.where(F.col("outcome") == "clean").drop("reason", "outcome")
 
 
@@ -351,7 +351,7 @@ def deductible_change_detail_job(spark: SparkSession, base: str,
                                  curr_year: int = CURR_YEAR) -> DataFrame:
     """Per snapshot row and successor: deductible bounds and changes; writes the table."""
     return write_table(deductible_detail_frame(spark, base, curr_year),
-                       table_path(spark, "deductible_change_detail"))
+                       result_path(spark, "deductible_change_detail", base))
 
 
 def deductible_change_overall(spark: SparkSession, base: str) -> DataFrame:
@@ -384,8 +384,8 @@ def deductible_change_report(spark: SparkSession, base: str, curr_year: int = CU
     detail = write_table(
         deductible_detail_frame(spark, base, curr_year, crosswalk_year, sentinel_curr,
                                 sentinel_next),
-        table_path(spark, "deductible_change_report/detail"))
-    return write_table(cohort_report(detail), table_path(spark, "deductible_change_report/summary"))
+        result_path(spark, "deductible_change_report/detail", base))
+    return write_table(cohort_report(detail), result_path(spark, "deductible_change_report/summary", base))
 
 
 def deductible_change_by_state(spark: SparkSession, base: str) -> DataFrame:

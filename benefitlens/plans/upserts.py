@@ -29,13 +29,14 @@ def enrollment_snapshot_upsert(spark: SparkSession, base: str, unit: str = "quar
     """Merge enrollment loads, period by period of ``loaded_at``, into the current table.
 
     Pass ``target`` to keep one table current across runs: batches already
-    merged into it are skipped, so a stopped run resumes after the last one.
+    merged into it are skipped unless they have gained rows, so a stopped run resumes after the last one.
     """
     source = read_table(spark, base, ENROLLMENT)
     target = _target(spark, "enrollment_snapshot_upsert", target)
     progress = BatchProgress(spark, target)
     done = progress.done()
     for name, batch in period_batches(source, "loaded_at", unit):
+        name = f"{name}-{batch.count()}"  # A period that has gained rows is merged again.
         if name not in done:
             merge_enrollment(batch, target)
             progress.mark(name)
@@ -55,11 +56,12 @@ def extraction_records_upsert(spark: SparkSession, base: str, unit: str = "month
     progress = BatchProgress(spark, target)
     done = progress.done()
     for name, batch in period_batches(replies, "requested_at", unit):
+        name = f"{name}-{batch.count()}"  # A period that has gained rows is merged again.
         if name not in done:
             merge_replies(batch, articles, target)
             progress.mark(name)
     chosen = spark.read.parquet(target) if read_if_exists(
         spark, target, replies.select("article_id").schema) is not None else None
     if chosen is None:
-        chosen = X.reply_candidates(replies.limit(0), articles)
+        chosen = X.reply_candidates(replies.limit(0))
     return X.records_view(articles, chosen)

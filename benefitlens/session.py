@@ -95,6 +95,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def result_path(spark: SparkSession, name: str, base: str) -> str:
+    """A new folder for one run's result table ``name`` over the input folder ``base``."""
+    return f"{table_path(spark, name, scope=base)}/{uuid.uuid4().hex}"
+
+
 def table_path(spark: SparkSession, name: str, scope: str | None = None) -> str:
     """Location of result table ``name``.
 

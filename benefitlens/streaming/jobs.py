@@ -116,7 +116,7 @@ RECORD_BUCKETS = 16
 def merge_replies(batch: DataFrame, articles: DataFrame, target: str,
                   buckets: int = RECORD_BUCKETS) -> DataFrame:
     """Merge a batch of stored replies into the chosen-record table by article."""
-    cand = X.reply_candidates(batch, articles).withColumn("bucket", bucket_of("article_id", buckets))
+    cand = X.reply_candidates(batch).withColumn("bucket", bucket_of("article_id", buckets))
     return merge_keep_first(cand, target, ["article_id"], X.candidate_order(), "bucket")
 
 

@@ -104,7 +104,7 @@ def date_value(v):
     if not isinstance(v, str):
         return None
     t = v.strip()
-    if m := re.match(r"^(\d{4})-(\d{2})-(\d{2})(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$", t):
+    if m := re.match(r"^(\d{4})-(\d{2})-(\d{2})(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?))?$", t):
         return _date(m[1], m[2], m[3])
     if m := re.match(r"^(\d{4})(\d{2})(\d{2})$", t):
         return _date(m[1], m[2], m[3])

@@ -4,8 +4,9 @@ generated JSON values (batched, one Spark job per example)."""
 from __future__ import annotations
 
 import json
+import re
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -26,8 +27,14 @@ _value = st.recursive(_scalar, lambda inner: st.one_of(
         lambda d: dict(sorted(d.items())))), max_leaves=6)
 
 
+def _same_escapes(text):
+    """JSON writes a control character in either case of hex digits."""
+    return text and re.sub(r"\\u00[0-9a-fA-F]{2}", lambda m: m[0].lower(), text)
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(_value, min_size=1, max_size=40))
+@example([{"a": "\x1f"}, ["x", {"b": "\x02"}], "2019-03-05T10:00"])
 def test_cleaners_agree_with_rules(spark, values):
     rows = [(i, json.dumps({"v": v}, ensure_ascii=False)) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "i int, j string")
@@ -37,9 +44,11 @@ def test_cleaners_agree_with_rules(spark, values):
            .collect()}
     for i, value in enumerate(values):
         r = got[i]
-        assert r.t == R.text_value(value), (value, r.t)
+        assert _same_escapes(r.t) == _same_escapes(R.text_value(value)), (value, r.t)
         want_a = R.amount_value(value)
         assert (r.a is None and want_a is None) or abs(r.a - want_a) <= 1e-9 * max(1, abs(want_a)), \
             (value, r.a)
         assert r.d == R.date_value(value), (value, r.d)
-        assert r.l == R.list_value(value), (value, r.l)
+        want_l = R.list_value(value)
+        assert (r.l and [*map(_same_escapes, r.l)]) == (want_l and [*map(_same_escapes, want_l)]), \
+            (value, r.l)
