@@ -19,9 +19,9 @@ import importlib
 import inspect
 import sys
 
-from benefitlens.plans import catalog, extraction, model_runs, transitions, upserts
+from benefitlens.plans import catalog, extraction, model_runs, plan_loss, transitions, upserts
 
-MODULES = (transitions, extraction, catalog, upserts, model_runs)
+MODULES = (transitions, plan_loss, extraction, catalog, upserts, model_runs)
 
 
 def jobs() -> dict:

@@ -15,6 +15,13 @@ def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda x: unicodedata.normalize("NFC", x) if isinstance(x, str) else x)
 
 
+def without_accents(col: Column | str) -> Column:
+    """Latin letters without their accents: "ñ" becomes "n". Everything else stays."""
+    letters = [c for c in map(chr, range(0xC0, 0x250)) if unicodedata.normalize("NFD", c)[0] != c]
+    plain = "".join(unicodedata.normalize("NFD", c)[0] for c in letters)
+    return F.translate(F.regexp_replace(col, r"[\u0300-\u036f]", ""), "".join(letters), plain)
+
+
 def nfc(col: Column | str) -> Column:
     """NFC-normalise text (Arrow-batched; NULL stays NULL)."""
     return _nfc(F.col(col) if isinstance(col, str) else col)

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from benefitlens.functions.states import STATE_NAMES, state_name
+from benefitlens.functions.states import STATE_NAMES, UNKNOWN_STATE, state_name
 from benefitlens.operators.crosswalk import TERMINATED, attach_successors
 from benefitlens.operators.landscape import DEDUCTIBLE, county_bounds, sentinel_for, state_bounds
 from benefitlens.operators.snapshots import year_slice
@@ -33,13 +33,15 @@ def deductible_change_detail(snapshot: DataFrame, pairs: DataFrame, landscape: D
                              curr_year: int, next_year: int,
                              sentinel_curr: str | None = None, sentinel_next: str | None = None,
                              state_names: Mapping[str, str] = STATE_NAMES,
-                             terminated_status: str = TERMINATED) -> DataFrame:
+                             terminated_status: str = TERMINATED,
+                             amount: str = DEDUCTIBLE) -> DataFrame:
     """One row per snapshot row and successor, with deductible bounds and changes.
 
     Every lookup is a left join on exact keys; repeated landscape keys fan out
     (they are real offers, so they are never made unique silently). The
     lookups are projected to keys plus one value before joining so only those
-    columns are read and shuffled.
+    columns are read and shuffled. ``amount`` names the landscape column to follow, such as
+    the monthly premium.
     """
     s_curr = sentinel_for(curr_year) if sentinel_curr is None else sentinel_curr
     s_next = sentinel_for(next_year) if sentinel_next is None else sentinel_next
@@ -50,24 +52,24 @@ def deductible_change_detail(snapshot: DataFrame, pairs: DataFrame, landscape: D
     base = (attach_successors(facts, pairs)
             .withColumnsRenamed({"contract_id": "cid_curr", "plan_id": "pid_curr"}))
 
-    curr = year_slice(landscape, curr_year).select("state", "county", "contract_id", "plan_id",
-                                                   DEDUCTIBLE)
-    nxt = year_slice(landscape, next_year).select("state", "county", "contract_id", "plan_id",
-                                                  DEDUCTIBLE)
+    curr, nxt = (year_slice(landscape, year).select("state", "county", "contract_id", "plan_id", amount)
+                 for year in (curr_year, next_year))
 
     def lookup(offers: DataFrame, cid: str, pid: str, value: str) -> DataFrame:
         return offers.select("state", "county", F.col("contract_id").alias(cid),
-                             F.col("plan_id").alias(pid), F.col(DEDUCTIBLE).alias(value))
+                             F.col("plan_id").alias(pid), F.col(amount).alias(value))
 
     def statewide(offers: DataFrame, sentinel: str, cid: str, pid: str, value: str) -> DataFrame:
         return (offers.where(F.col("county") == sentinel)
                 .select("state", F.col("contract_id").alias(cid), F.col("plan_id").alias(pid),
-                        F.col(DEDUCTIBLE).alias(value)))
+                        F.col(amount).alias(value)))
 
-    cb = county_bounds(nxt).select("state", "county", F.col("dd_min").alias("cb_min"),
-                                   F.col("dd_max").alias("cb_max"))
-    sb = state_bounds(nxt).select("state", F.col("dd_min").alias("sb_min"),
-                                  F.col("dd_max").alias("sb_max"))
+    cb = county_bounds(nxt, amount).select("state", "county", F.col("dd_min").alias("cb_min"),
+                                           F.col("dd_max").alias("cb_max"))
+    # One row for each name that a state code can have, so it is always small enough to broadcast.
+    names = [*state_names.values(), UNKNOWN_STATE]
+    sb = F.broadcast(state_bounds(nxt.where(F.col("state").isin(names)), amount).select(
+        "state", F.col("dd_min").alias("sb_min"), F.col("dd_max").alias("sb_max")))
 
     joined = (base
               .join(lookup(curr, "cid_curr", "pid_curr", "dd_curr_county"),
@@ -148,7 +150,8 @@ def zero_deductible() -> Column:
     return F.col("dd_curr") == 0
 
 
-def cohort_report(detail: DataFrame, pdp_type: str = PDP) -> DataFrame:
+def cohort_report(detail: DataFrame, pdp_type: str = PDP,
+                  zero_cohort: str = "zero_deductible") -> DataFrame:
     """All three cohort summaries from one pass over the detail.
 
     Conditional sums compute every cohort in a single aggregation (one scan,
@@ -156,7 +159,7 @@ def cohort_report(detail: DataFrame, pdp_type: str = PDP) -> DataFrame:
     one row per cohort.
     """
     cohorts = [("all", None), ("excluding_pdp", excluding_pdp(pdp_type)),
-               ("zero_deductible", zero_deductible())]
+               (zero_cohort, zero_deductible())]
     aggs = [c.alias(f"{name}__{part}") for name, keep in cohorts
             for part, c in summary_parts(keep).items()]
     wide = detail.agg(*aggs)

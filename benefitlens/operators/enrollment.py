@@ -35,18 +35,20 @@ def monthly_trend(enrollment: DataFrame) -> DataFrame:
 def month_over_month(enrollment: DataFrame) -> DataFrame:
     """Plan members per snapshot month and the change from the preceding month.
 
-    The preceding month comes from the table's own list of months (a tiny,
-    bounded frame), so a plan absent last month gets NULL rather than its
-    last month present.
+    The preceding month comes from the table's own months, of which there are few. So a plan
+    absent last month gets NULL rather than its last month present.
     """
     kept = latest_enrollment_versions(enrollment)
     per_plan = kept.groupBy("contract_id", "plan_id", "file_date").agg(
         F.sum("enrollment").alias("members"))
-    months = enrollment.select("file_date").distinct()
-    month_pairs = months.withColumn(
-        "prev_date", F.lag("file_date").over(Window.orderBy("file_date")))
+    months = [r.file_date for r in enrollment.select("file_date").distinct()
+              .where("file_date is not null").sort("file_date").collect()]
+    prev_date = F.lit(None).cast("date")
+    if len(months) > 1:
+        before = F.create_map(*(F.lit(d) for pair in zip(months[1:], months) for d in pair))
+        prev_date = F.try_element_at(before, F.col("file_date"))
     w = Window.partitionBy("contract_id", "plan_id").orderBy("file_date")
-    with_prev = (per_plan.join(month_pairs, "file_date", "inner")
+    with_prev = (per_plan.where("file_date is not null").withColumn("prev_date", prev_date)
                  .withColumn("lag_date", F.lag("file_date").over(w))
                  .withColumn("lag_members", F.lag("members").over(w)))
     prev = F.when(F.col("lag_date") == F.col("prev_date"), F.col("lag_members"))
@@ -66,16 +68,15 @@ def market_share(snapshot: DataFrame) -> DataFrame:
                                    F.col("state_members")).alias("share"))
 
 
-def counties_per_contract(enrollment: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rows and approximate distinct (state, county) pairs per contract.
+def counties_per_contract(enrollment: DataFrame) -> DataFrame:
+    """Rows and distinct (state, county) pairs per contract.
 
-    HyperLogLog++ sketches merge map-side, so a hot contract costs one small
-    sketch per task rather than a shuffle of its rows.
+    Rows are first counted per place. A contract has few places, so this exact count moves
+    less data than one sketch per contract and task would.
     """
-    place = F.when(F.col("county").isNotNull(), F.xxhash64("state", "county"))
-    return enrollment.groupBy("contract_id").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.approx_count_distinct(place, rsd).alias("counties"))
+    places = enrollment.groupBy("contract_id", "state", "county").agg(F.count("*").alias("n"))
+    return places.groupBy("contract_id").agg(
+        F.sum("n").alias("row_count"), F.count("county").alias("counties"))
 
 
 def weighted_quantiles(values: DataFrame, group_col: str, value_col: str, weight_col: str,

@@ -32,17 +32,17 @@ def statewide_offers(landscape: DataFrame, year: int, sentinel: str | None = Non
                     "plan_id", DEDUCTIBLE))
 
 
-def county_bounds(offers: DataFrame) -> DataFrame:
+def county_bounds(offers: DataFrame, amount: str = DEDUCTIBLE) -> DataFrame:
     """Min and max deductible and offer count per (state, county), sentinels included."""
     return offers.groupBy("state", "county").agg(
-        F.min(DEDUCTIBLE).alias("dd_min"), F.max(DEDUCTIBLE).alias("dd_max"),
+        F.min(amount).alias("dd_min"), F.max(amount).alias("dd_max"),
         F.count(F.lit(1)).alias("offers"))
 
 
-def state_bounds(offers: DataFrame) -> DataFrame:
+def state_bounds(offers: DataFrame, amount: str = DEDUCTIBLE) -> DataFrame:
     """Min and max deductible and offer count per state over all of its rows."""
     return offers.groupBy("state").agg(
-        F.min(DEDUCTIBLE).alias("dd_min"), F.max(DEDUCTIBLE).alias("dd_max"),
+        F.min(amount).alias("dd_min"), F.max(amount).alias("dd_max"),
         F.count(F.lit(1)).alias("offers"))
 
 

@@ -120,9 +120,8 @@ def successor_plan_inflow(spark: SparkSession, base: str, year: int = CURR_YEAR)
 def plan_exit_impact_history(spark: SparkSession, base: str) -> DataFrame:
     """Plan exit impact per crosswalk year, each with that year's last snapshot.
 
-    The last file date of each calendar year is a tiny per-year aggregate; the
-    enrollment rows are filtered by it, then joined to that year's crosswalk
-    on (year, contract, plan) in one pass over all years.
+    The last file date of each year is looked up first (one value a year), so that it filters
+    the enrollment scan; the rows are then joined to that year's crosswalk in one pass.
     """
     enrollment = _enrollment(spark, base).select("contract_id", "plan_id", "plan_type",
                                                  "enrollment", "file_date")
@@ -140,7 +139,8 @@ def plan_exit_impact_history(spark: SparkSession, base: str) -> DataFrame:
     last_dates = (enrollment.groupBy(F.year("file_date").alias("crosswalk_year"))
                   .agg(F.max("file_date").alias("file_date"))
                   .join(years, "crosswalk_year", "left_semi"))
-    snap = enrollment.join(last_dates, "file_date", "inner")
+    snap = (enrollment.where(F.col("file_date").isin([r.file_date for r in last_dates.collect()]))
+            .withColumn("crosswalk_year", F.year("file_date")))
     cond = ((snap.crosswalk_year == pairs.crosswalk_year)
             & (snap.contract_id == pairs.cid_curr) & (snap.plan_id == pairs.pid_curr))
     joined = snap.join(pairs, cond, "left").select(snap.crosswalk_year, "plan_type",
@@ -230,7 +230,7 @@ def enrollment_latest_versions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def counties_per_contract_approx(spark: SparkSession, base: str) -> DataFrame:
-    """Rows and approximate distinct counties per contract, across all snapshots."""
+    """Rows and distinct counties per contract, across all snapshots."""
     return enr.counties_per_contract(
         _enrollment(spark, base).select("contract_id", "state", "county"))
 
@@ -431,6 +431,27 @@ def zero_deductible_loss_top_organizations(spark: SparkSession, base: str,
                          "parent_organization", "members")
 
 
+def zero_deductible_loss_overall(spark: SparkSession, base: str) -> DataFrame:
+    """Members with a $0 deductible: how many will lose it for certain, and how many may."""
+    def members(keep):
+        return F.coalesce(F.sum(F.when(keep, F.col("enrollment"))), F.lit(0)).cast("bigint")
+
+    return deductible_detail_frame(spark, base).where(zero_deductible()).agg(
+        members(F.lit(True)).alias("members"),
+        members(F.col("dd_next_min") > 0).alias("certain_members"),
+        members(F.col("dd_next_max") > 0).alias("possible_members"),
+        members(F.col("dd_next_max").isNull()).alias("unknown_members"))
+
+
+def premium_change_bounds(spark: SparkSession, base: str, curr_year: int = CURR_YEAR) -> DataFrame:
+    """Weighted average change in monthly premium for all members and two cohorts."""
+    detail = deductible_change_detail(
+        _snapshot(spark, base), _pairs(spark, base, curr_year), _landscape(spark, base),
+        curr_year, curr_year + 1, amount="monthly_premium")
+    report = cohort_report(detail, zero_cohort="zero_premium")
+    return report.toDF(*(c.replace("_dd_diff", "_diff") for c in report.columns))
+
+
 def deductible_change_histogram(spark: SparkSession, base: str, width: float = 50.0) -> DataFrame:
     """Members over fixed-width buckets of the lower and upper change."""
     d = deductible_detail_frame(spark, base)

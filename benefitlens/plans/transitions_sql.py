@@ -193,6 +193,71 @@ SELECT bound, CAST(bucket_low AS DOUBLE) AS bucket_low, count(*) AS row_count,
        CAST(sum(enrollment) AS BIGINT) AS members FROM b GROUP BY ALL
 """
 
+ZERO_DEDUCTIBLE_LOSS_OVERALL_SQL = f"""
+WITH d AS (SELECT * FROM ({DEDUCTIBLE_CHANGE_DETAIL_SQL}) WHERE dd_curr = 0)
+SELECT CAST(coalesce(sum(enrollment), 0) AS BIGINT) AS members,
+       CAST(coalesce(sum(enrollment) FILTER (WHERE dd_next_min > 0), 0) AS BIGINT) AS certain_members,
+       CAST(coalesce(sum(enrollment) FILTER (WHERE dd_next_max > 0), 0) AS BIGINT) AS possible_members,
+       CAST(coalesce(sum(enrollment) FILTER (WHERE dd_next_max IS NULL), 0) AS BIGINT) AS unknown_members
+FROM d
+"""
+
+PREMIUM_CHANGE_BOUNDS_SQL = (
+    DEDUCTIBLE_CHANGE_REPORT_SQL.replace("part_d_drug_deductible", "monthly_premium")
+    .replace("_dd_diff", "_diff").replace("zero_deductible", "zero_premium"))
+
+_STRANDED = f"""
+cw AS (SELECT {_n('PREVIOUS_CONTRACT_ID')} AS pc, {_n('PREVIOUS_PLAN_ID')} AS pp,
+              {_n('CURRENT_CONTRACT_ID')} AS cc, {_n('CURRENT_PLAN_ID')} AS cp
+       FROM plan_crosswalk WHERE crosswalk_year = 2024),
+stranded AS (
+  SELECT s.*, EXISTS (SELECT 1 FROM cw WHERE pc = s.contract_id AND pp = s.plan_id) AS in_crosswalk
+  FROM snap s
+  WHERE NOT EXISTS (SELECT 1 FROM cw WHERE pc = s.contract_id AND pp = s.plan_id
+                    AND cc IS NOT NULL AND cp IS NOT NULL)
+    AND NOT EXISTS (SELECT 1 FROM plan_landscape l WHERE year(l.file_date) = 2025
+                    AND l.contract_id = s.contract_id AND l.plan_id = s.plan_id))"""
+
+MEMBERS_WHO_MUST_CHOOSE_SQL = f"""
+WITH {_SNAP}, {_STRANDED}
+SELECT plan_type, in_crosswalk, CAST(sum(enrollment) AS BIGINT) AS members,
+       count(DISTINCT (contract_id, plan_id)) AS plans FROM stranded GROUP BY ALL
+"""
+
+REPLACEMENT_PLAN_OPTIONS_SQL = f"""
+WITH {_SNAP}, {_STRANDED}, 
+states(code, name) AS (VALUES {_STATES}, ('PR', 'Puerto Rico'), ('GU', 'Guam'), ('VI', 'Virgin Islands')),
+g AS (SELECT contract_id, plan_id, plan_type, state, county, CAST(sum(enrollment) AS BIGINT) AS members
+      FROM stranded GROUP BY ALL),
+m AS (SELECT g.*, name, plan_type IS NOT NULL AND name IS NOT NULL
+             AND (plan_type = 'Medicare Prescription Drug Plan' OR county IS NOT NULL) AS known
+      FROM g LEFT JOIN states ON g.state = code)
+SELECT m.contract_id, m.plan_id, m.plan_type, m.state, m.county, m.members,
+       CASE WHEN known THEN count(DISTINCT (o.contract_id, o.plan_id))
+         FILTER (WHERE o.contract_id IS NOT NULL) END AS options,
+       CASE WHEN known THEN count(DISTINCT (o.contract_id, o.plan_id))
+         FILTER (WHERE o.part_d_drug_deductible = 0) END AS zero_deductible_options,
+       min(o.part_d_drug_deductible) AS dd_min, max(o.part_d_drug_deductible) AS dd_max,
+       min(o.monthly_premium) AS premium_min
+FROM m LEFT JOIN (SELECT * FROM plan_landscape WHERE year(file_date) = 2025) o ON o.state = m.name
+  AND CASE WHEN m.plan_type = 'Medicare Prescription Drug Plan'
+           THEN o.plan_type = m.plan_type AND o.county = 'All Counties'
+           ELSE m.plan_type IS NOT NULL AND o.plan_type <> 'Medicare Prescription Drug Plan'
+                AND strip_accents(o.county) = strip_accents(m.county) END
+GROUP BY m.contract_id, m.plan_id, m.plan_type, m.state, m.county, m.members, known
+"""
+
+TERMINATED_MEMBERS_BY_PLAN_TYPE_AND_STATE_SQL = f"""
+WITH {_PAIRS_2024}, {_SNAP}, {_JOINED},
+t AS (SELECT *, coalesce(cw_status = 'Terminated/Non-renewed Contract', false) AS ends FROM joined),
+a AS (SELECT state, plan_type, CAST(sum(enrollment) AS BIGINT) AS all_members,
+             CASE WHEN bool_or(ends) THEN CAST(sum(enrollment) FILTER (WHERE ends) AS BIGINT)
+                  ELSE 0 END AS terminated_members,
+             count(DISTINCT (contract_id, plan_id)) FILTER (WHERE ends) AS terminated_plans
+      FROM t GROUP BY ALL)
+SELECT *, terminated_members / nullif(all_members, 0) AS share FROM a
+"""
+
 UNMATCHED_ENROLLMENT_OFFERS_SQL = f"""
 WITH {_SNAP}, {_STATE_MAP},
 s AS (SELECT e.contract_id, e.plan_id, coalesce(st.name, 'Unknown') AS state, e.county, e.enrollment
@@ -354,3 +419,9 @@ SELECT c.state, c.county, c.plans_curr, c.plans_next, coalesce(s.sc, 0) AS state
        c.plans_next + coalesce(s.sn, 0) - c.plans_curr - coalesce(s.sc, 0) AS change
 FROM c LEFT JOIN s ON s.state = c.state
 """
+
+COUNTIES_PER_CONTRACT_SQL = """
+SELECT contract_id, count(*) AS row_count,
+       count(DISTINCT (state, county)) FILTER (WHERE county IS NOT NULL) AS counties
+FROM plan_enrollment GROUP BY ALL
+"""

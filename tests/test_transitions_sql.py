@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from benefitlens.plans import plan_loss as L
 from benefitlens.plans import transitions as T
 from benefitlens.plans import transitions_sql as S
 from tests.compare import assert_same
@@ -45,6 +46,12 @@ CASES = [
     (T.service_area_reductions, S.SERVICE_AREA_REDUCTIONS_SQL),
     (T.new_county_offers, S.NEW_COUNTY_OFFERS_SQL),
     (T.plan_choice_by_county_job, S.PLAN_CHOICE_BY_COUNTY_SQL),
+    (T.counties_per_contract_approx, S.COUNTIES_PER_CONTRACT_SQL),
+    (T.zero_deductible_loss_overall, S.ZERO_DEDUCTIBLE_LOSS_OVERALL_SQL),
+    (T.premium_change_bounds, S.PREMIUM_CHANGE_BOUNDS_SQL),
+    (L.members_who_must_choose, S.MEMBERS_WHO_MUST_CHOOSE_SQL),
+    (L.replacement_plan_options, S.REPLACEMENT_PLAN_OPTIONS_SQL),
+    (L.terminated_members_by_plan_type_and_state, S.TERMINATED_MEMBERS_BY_PLAN_TYPE_AND_STATE_SQL),
 ]
 
 
