@@ -1,10 +1,10 @@
 """Model-backed runs: extraction calls for pending articles, catalog answers.
 
 The model is passed in as a zero-argument factory returning a function of
-(system_prompt, user_prompt); see ``operators.model_calls``. Raw replies are
-appended to a reply store as soon as they return, before any parsing, so a
-failed or interrupted run never loses a paid call and a rerun only calls
-the articles that are still pending.
+(system_prompt, user_prompt); see ``operators.model_calls``. A run calls the
+model in rounds and appends the raw replies of each round to a reply store,
+before any parsing. A stopped run loses the replies of its last round at most,
+and a rerun only calls the articles that are still pending.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from benefitlens.operators import extraction as X
 from benefitlens.operators import prompts as P
 from benefitlens.operators.model_calls import ModelFactory, call_model, with_new_ids
 from benefitlens.plans.catalog import STUDY_CATALOGS, catalog_prompts
-from benefitlens.session import table_path
+from benefitlens.session import cut_lineage, table_path
 from benefitlens.sources.sinks import write_table
 from benefitlens.sources.tables import ARTICLES, REPLIES, read_table
 from benefitlens.streaming.merge import read_if_exists
@@ -42,32 +42,40 @@ def reply_store(spark: SparkSession, base: str,
     return (given if appended is None else given.unionByName(appended)), path
 
 
+def _largest_id(replies: DataFrame) -> int:
+    return replies.agg(F.coalesce(F.max("reply_id"), F.lit(0))).first()[0]
+
+
 def model_extraction_calls(spark: SparkSession, base: str, factory: ModelFactory,
                            model_name: str = "caller-model", n: int | None = None,
                            system_prompt: str = P.EXTRACTION_SYSTEM_PROMPT,
                            user_template: str = P.EXTRACTION_USER_TEMPLATE,
                            partitions: int | None = None, retries: int = 0,
-                           workspace: str | None = None) -> DataFrame:
+                           workspace: str | None = None, round_size: int = 10_000) -> DataFrame:
     """Call the model once per pending article and append one reply row per call.
 
     Pending articles are chosen before any call (with ``n``, the n smallest
-    ids). Returns the rows appended by this run.
+    ids). They are called in rounds of about ``round_size`` articles; each round is stored
+    before the next one starts. Returns the rows appended by this run.
     """
     articles = read_table(spark, base, ARTICLES)
     replies, store = reply_store(spark, base, workspace)
     todo = X.pending(articles, replies)
     if n is not None:
         todo = todo.orderBy("article_id").limit(n)
-    prompts = P.extraction_prompts(articles, system_prompt, user_template).join(
-        todo.select("article_id", "attempts"), "article_id", "inner")
-    calls = call_model(prompts, ["article_id", "attempts"], factory, partitions, retries)
-    # One scalar on the driver: the largest id stored before this run.
-    top = replies.agg(F.coalesce(F.max("reply_id"), F.lit(0))).first()[0]
-    rows = with_new_ids(calls, top).select(
-        "reply_id", "article_id", (F.col("attempts") + 1).cast("int").alias("attempt"),
-        "requested_at", F.lit(model_name).alias("model"), "stop_reason", "reply_text",
-        "error_message")
-    rows.write.mode("append").parquet(store)
+    todo = cut_lineage(todo.select("article_id", "attempts"))
+    rounds = max(1, -(-todo.count() // round_size))
+    top = _largest_id(replies)
+    for i in range(rounds):
+        now = todo.where(F.pmod(F.xxhash64("article_id"), F.lit(rounds)) == i)
+        prompts = P.extraction_prompts(articles, system_prompt, user_template).join(
+            now, "article_id", "inner")
+        calls = call_model(prompts, ["article_id", "attempts"], factory, partitions, retries)
+        used = top if i == 0 else _largest_id(reply_store(spark, base, workspace)[0])
+        with_new_ids(calls, used).select(
+            "reply_id", "article_id", (F.col("attempts") + 1).cast("int").alias("attempt"),
+            "requested_at", F.lit(model_name).alias("model"), "stop_reason", "reply_text",
+            "error_message").write.mode("append").parquet(store)
     # The rows of this run are those with ids above the previous maximum.
     return spark.read.schema(replies.schema).parquet(store).where(F.col("reply_id") > top)
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -116,6 +117,31 @@ def test_model_run_calls_pending_once(spark, sf_dir):
     assert spark.read.parquet(ws + "/quarantine").count() >= 0
 
 
+def test_stopped_run_keeps_finished_rounds(spark, sf_dir):
+    store = _scratch() + "/ws"
+
+    def stops_after_one_round():
+        if os.path.exists(store + "/replies_appended/_SUCCESS"):
+            raise SystemError("stopped by the test")
+        return _document_model
+
+    pending = extraction.pending_articles(spark, sf_dir).select("article_id")
+    half = -(-pending.count() // 2)
+    with pytest.raises(Exception, match="stopped by the test"):
+        model_runs.model_extraction_calls(spark, sf_dir, stops_after_one_round, workspace=store,
+                                          round_size=half)
+    kept = spark.read.parquet(store + "/replies_appended").where("reply_text is not null")
+    kept = {r.article_id for r in kept.select("article_id").collect()}
+    assert kept
+    again = model_runs.model_extraction_calls(spark, sf_dir, lambda: _document_model,
+                                              workspace=store, round_size=half)
+    called = [r.article_id for r in again.collect()]
+    assert len(called) == len(set(called))
+    assert set(called) == {r.article_id for r in pending.collect()} - kept
+    stored = spark.read.parquet(store + "/replies_appended")
+    assert stored.select("reply_id").distinct().count() == stored.count()
+
+
 def test_preview_caps_calls(spark, sf_dir):
     ws = _scratch() + "/ws"
     out = model_runs.model_extraction_calls(spark, sf_dir, lambda: _document_model, n=2,
