@@ -425,3 +425,15 @@ SELECT contract_id, count(*) AS row_count,
        count(DISTINCT (state, county)) FILTER (WHERE county IS NOT NULL) AS counties
 FROM plan_enrollment GROUP BY ALL
 """
+
+DEDUCTIBLE_CHANGE_QUANTILES_SQL = f"""
+WITH d AS (SELECT * FROM ({DEDUCTIBLE_CHANGE_DETAIL_SQL}) WHERE enrollment > 0),
+v AS (SELECT 'min' AS bound, dd_diff_min AS value, enrollment FROM d
+      UNION ALL SELECT 'max', dd_diff_max, enrollment FROM d),
+c AS (SELECT a.bound, a.value, CAST(sum(b.enrollment) AS DOUBLE) AS reached
+      FROM (SELECT DISTINCT bound, value FROM v) a
+      JOIN v b ON a.bound = b.bound AND b.value <= a.value GROUP BY ALL)
+SELECT g.bound, CAST(p AS DOUBLE) AS p,
+       (SELECT min(value) FROM c WHERE c.bound = g.bound AND reached >= CAST(p AS DOUBLE) * g.total) AS value
+FROM (SELECT bound, max(reached) AS total FROM c GROUP BY ALL) g, (VALUES (0.1), (0.25), (0.5), (0.75), (0.9)) levels(p)
+"""

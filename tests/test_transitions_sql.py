@@ -47,6 +47,7 @@ CASES = [
     (T.new_county_offers, S.NEW_COUNTY_OFFERS_SQL),
     (T.plan_choice_by_county_job, S.PLAN_CHOICE_BY_COUNTY_SQL),
     (T.counties_per_contract_approx, S.COUNTIES_PER_CONTRACT_SQL),
+    (T.deductible_change_quantiles_approx, S.DEDUCTIBLE_CHANGE_QUANTILES_SQL),
     (T.zero_deductible_loss_overall, S.ZERO_DEDUCTIBLE_LOSS_OVERALL_SQL),
     (T.premium_change_bounds, S.PREMIUM_CHANGE_BOUNDS_SQL),
     (L.members_who_must_choose, S.MEMBERS_WHO_MUST_CHOOSE_SQL),
