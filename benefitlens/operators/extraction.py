@@ -139,7 +139,7 @@ def candidate_order() -> list[F.Column]:
 
 def records_view(articles: DataFrame, chosen: DataFrame) -> DataFrame:
     """Every article with its chosen record; articles without replies say no_reply."""
-    joined = articles.select("article_id").join(chosen.drop("usable", "requested_at", "bucket"),
+    joined = articles.select("article_id").join(chosen.drop("usable", "requested_at"),
                                                 "article_id", "left")
     error = F.when(F.col("reply_id").isNull(), F.lit(NO_REPLY)).otherwise(F.col("error"))
     return joined.select("article_id", "reply_id", *UPSERT_FIELDS, error.alias("error"))

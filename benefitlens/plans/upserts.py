@@ -1,9 +1,8 @@
 """Batch upserts: keep a keyed table current as batches of rows arrive.
 
-The replay jobs below feed a table's history to the merge one arrival period
-at a time, recording each merged batch so a stopped run resumes after the
-last one. The merge itself is idempotent, so a batch merged twice, or in
-another split, gives the same table.
+The replay jobs below append a table's history to the target one arrival period
+at a time, recording each batch so a stopped run resumes after the last one. A batch
+appended twice, or in another split, gives the same result.
 """
 
 from __future__ import annotations
@@ -15,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from benefitlens.operators import extraction as X
 from benefitlens.session import table_path
 from benefitlens.sources.tables import ARTICLES, ENROLLMENT, REPLIES, read_table
-from benefitlens.streaming.jobs import merge_enrollment, merge_replies
-from benefitlens.streaming.merge import BatchProgress, period_batches, read_if_exists
+from benefitlens.streaming.jobs import append_replies, current_enrollment, current_records
+from benefitlens.streaming.merge import BatchProgress, append_batch, period_batches
 
 
 def _target(spark: SparkSession, name: str, target: str | None) -> str:
@@ -28,20 +27,19 @@ def enrollment_snapshot_upsert(spark: SparkSession, base: str, unit: str = "quar
                                target: str | None = None) -> DataFrame:
     """Merge enrollment loads, period by period of ``loaded_at``, into the current table.
 
-    Pass ``target`` to keep one table current across runs: batches already
-    merged into it are skipped unless they have gained rows, so a stopped run resumes after the last one.
+    Pass ``target`` to keep one table current across runs: batches already in it are
+    skipped unless they have gained rows, so a stopped run resumes after the last one.
     """
     source = read_table(spark, base, ENROLLMENT)
     target = _target(spark, "enrollment_snapshot_upsert", target)
     progress = BatchProgress(spark, target)
     done = progress.done()
     for name, batch in period_batches(source, "loaded_at", unit):
-        name = f"{name}-{batch.count()}"  # A period that has gained rows is merged again.
+        name = f"{name}-{batch.count()}"  # A period that has gained rows is added again.
         if name not in done:
-            merge_enrollment(batch, target)
+            append_batch(batch, target)
             progress.mark(name)
-    stored = read_if_exists(spark, target, source.schema)
-    return stored.select(*source.columns) if stored is not None else source.limit(0)
+    return current_enrollment(spark, target, source.schema)
 
 
 def extraction_records_upsert(spark: SparkSession, base: str, unit: str = "month",
@@ -56,12 +54,8 @@ def extraction_records_upsert(spark: SparkSession, base: str, unit: str = "month
     progress = BatchProgress(spark, target)
     done = progress.done()
     for name, batch in period_batches(replies, "requested_at", unit):
-        name = f"{name}-{batch.count()}"  # A period that has gained rows is merged again.
+        name = f"{name}-{batch.count()}"  # A period that has gained rows is added again.
         if name not in done:
-            merge_replies(batch, articles, target)
+            append_replies(batch, target)
             progress.mark(name)
-    chosen = spark.read.parquet(target) if read_if_exists(
-        spark, target, replies.select("article_id").schema) is not None else None
-    if chosen is None:
-        chosen = X.reply_candidates(replies.limit(0))
-    return X.records_view(articles, chosen)
+    return current_records(spark, target, replies.schema, articles)

@@ -1,10 +1,9 @@
-"""Structured Streaming jobs: file streams merged into keyed tables.
+"""Structured Streaming jobs: file streams kept as keyed tables.
 
 Each job reads a folder of Parquet files as a stream (new files are new
-micro-batches), merges every micro-batch into its target with the keyed
-merge, and records progress in a checkpoint folder. A stopped job restarted
-on the same checkpoint resumes after the last committed batch; a batch that
-was interrupted is replayed, which the idempotent merge makes harmless. No
+micro-batches), appends every micro-batch to its target, and records progress in a
+checkpoint folder. A stopped job restarted on the same checkpoint resumes after the last
+committed batch; a batch that was interrupted is appended again, which changes no result. No
 row is ever dropped for arriving late: the "best row wins" rule, not event
 time, decides what is kept.
 """
@@ -19,7 +18,7 @@ from pyspark.sql import types as T
 
 from benefitlens.operators import extraction as X
 from benefitlens.operators.snapshots import ENROLLMENT_KEY, ENROLLMENT_ORDER
-from benefitlens.streaming.merge import bucket_of, merge_keep_first
+from benefitlens.streaming.merge import append_batch, current_rows
 
 
 def run_file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, checkpoint: str,
@@ -41,19 +40,10 @@ def enrollment_ordering(columns):
     return [F.col(c).desc_nulls_last() for c in list(ENROLLMENT_ORDER) + rest]
 
 
-# Hash buckets of the snapshot key within each month. A batch of late
-# reloads rewrites only the (month, bucket) partitions it touches; size it so
-# a bucket holds about a gigabyte at production volume.
-ENROLLMENT_BUCKETS = 4
-
-
-def merge_enrollment(batch: DataFrame, target: str,
-                     buckets: int = ENROLLMENT_BUCKETS) -> DataFrame:
-    """Merge enrollment rows into the latest-version table (month, key bucket)."""
-    keyed = batch.withColumn("bucket", bucket_of(F.struct(*ENROLLMENT_KEY[1:]), buckets))
-    merged = merge_keep_first(keyed, target, ENROLLMENT_KEY, enrollment_ordering(batch.columns),
-                              ["file_date", "bucket"])
-    return merged.drop("bucket")
+def current_enrollment(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """The latest version of every enrollment snapshot key loaded into ``target``."""
+    return current_rows(spark, target, schema, ENROLLMENT_KEY,
+                        enrollment_ordering(schema.fieldNames())).select(*schema.fieldNames())
 
 
 def enrollment_latest_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
@@ -61,8 +51,8 @@ def enrollment_latest_stream(spark: SparkSession, source_dir: str, schema: T.Str
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the latest version of every enrollment snapshot key as loads stream in."""
     run_file_stream(spark, source_dir, schema, checkpoint,
-                    lambda b, _id: merge_enrollment(b, target), max_files_per_trigger)
-    return spark.read.parquet(target).select(*schema.fieldNames())
+                    lambda b, _id: append_batch(b, target), max_files_per_trigger)
+    return current_enrollment(spark, target, schema)
 
 
 def monthly_totals(latest: DataFrame) -> DataFrame:
@@ -71,53 +61,38 @@ def monthly_totals(latest: DataFrame) -> DataFrame:
 
 
 def enrollment_monthly_totals_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
-                                     latest_target: str, totals_target: str, checkpoint: str,
+                                     target: str, checkpoint: str,
                                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Members per month and state, recomputed for the months each batch touches.
+    """Members per month and state as loads stream in.
 
-    Late reloads land in the latest-version table first, so a stale count is
-    replaced rather than added; only the touched months' totals are rewritten.
+    Totals are taken over the latest versions, so a late reload replaces a stale count rather
+    than adding to it.
     """
-    def on_batch(batch: DataFrame, _id: int) -> None:
-        merge_enrollment(batch, latest_target)
-        months = [r[0] for r in batch.select("file_date").distinct().collect()]
-        latest = spark.read.parquet(latest_target).where(F.col("file_date").isin(months))
-        (monthly_totals(latest).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("file_date")
-         .parquet(totals_target))
-
-    run_file_stream(spark, source_dir, schema, checkpoint, on_batch, max_files_per_trigger)
-    out = spark.read.parquet(totals_target)
-    return out.select(F.col("file_date").cast("date"), "state", "members", "locations")
-
-
-ARTICLE_BUCKETS = 16
-
-
-def merge_first_fetch(batch: DataFrame, target: str, buckets: int = ARTICLE_BUCKETS) -> DataFrame:
-    """Merge crawled articles keeping, per page, the earliest fetch (then least id)."""
-    keyed = batch.withColumn("bucket", bucket_of("page_url", buckets))
-    order = [F.col("fetched_at").asc_nulls_last(), F.col("article_id").asc_nulls_last()]
-    return merge_keep_first(keyed, target, ["page_url"], order, "bucket")
+    return monthly_totals(enrollment_latest_stream(spark, source_dir, schema, target, checkpoint,
+                                                   max_files_per_trigger))
 
 
 def article_dedup_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
                          target: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """One row per page as crawled articles stream in; a late earlier fetch wins."""
+    """One row per page as crawled articles stream in: the earliest fetch, then the least id."""
     run_file_stream(spark, source_dir, schema, checkpoint,
-                    lambda b, _id: merge_first_fetch(b, target), max_files_per_trigger)
-    return spark.read.parquet(target).select(*schema.fieldNames())
+                    lambda b, _id: append_batch(b, target), max_files_per_trigger)
+    order = [F.col("fetched_at").asc_nulls_last(), F.col("article_id").asc_nulls_last()]
+    return current_rows(spark, target, schema, ["page_url"], order).select(*schema.fieldNames())
 
 
-RECORD_BUCKETS = 16
+def append_replies(batch: DataFrame, target: str) -> None:
+    """Add a batch of stored replies to the table of candidate records."""
+    append_batch(X.reply_candidates(batch), target)
 
 
-def merge_replies(batch: DataFrame, articles: DataFrame, target: str,
-                  buckets: int = RECORD_BUCKETS) -> DataFrame:
-    """Merge a batch of stored replies into the chosen-record table by article."""
-    cand = X.reply_candidates(batch).withColumn("bucket", bucket_of("article_id", buckets))
-    return merge_keep_first(cand, target, ["article_id"], X.candidate_order(), "bucket")
+def current_records(spark: SparkSession, target: str, reply_schema: T.StructType,
+                    articles: DataFrame) -> DataFrame:
+    """Every article with the best of the candidate records in ``target``."""
+    schema = X.reply_candidates(spark.createDataFrame([], reply_schema)).schema
+    return X.records_view(articles, current_rows(spark, target, schema, ["article_id"],
+                                                 X.candidate_order()))
 
 
 def extraction_records_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
@@ -125,5 +100,5 @@ def extraction_records_stream(spark: SparkSession, source_dir: str, schema: T.St
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """The typed records table, maintained while model replies stream in."""
     run_file_stream(spark, source_dir, schema, checkpoint,
-                    lambda b, _id: merge_replies(b, articles, target), max_files_per_trigger)
-    return X.records_view(articles, spark.read.parquet(target))
+                    lambda b, _id: append_replies(b, target), max_files_per_trigger)
+    return current_records(spark, target, schema, articles)

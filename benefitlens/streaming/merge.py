@@ -1,12 +1,9 @@
-"""Keyed upsert into a partitioned Parquet table without a table format.
-
-Each batch touches a few partitions of the target (snapshot months, or hash
-buckets of a key). Only those partitions are re-read, merged with the batch
-by a "best row per key wins" rule, and written back with a dynamic
-partition overwrite; every other partition is left alone. Because
-the rule is a deterministic maximum, merging is idempotent and independent
-of the batch split and arrival order: replaying a batch after a failure
-changes nothing.
+"""Keyed upserts on plain Parquet: batches are appended, and the best row per key is read.
+
+A table kept this way is a folder to which every batch only adds files; nothing is
+rewritten or deleted, so a stop at any point loses no row. Reading it keeps one row per key by a
+fixed order. That makes a batch that was appended twice, in part, or late change nothing:
+the result is the rule applied to all rows that ever arrived.
 """
 
 from __future__ import annotations
@@ -21,12 +18,6 @@ from pyspark.sql import types as T
 from benefitlens.operators.snapshots import keep_first
 
 
-def bucket_of(col: Column | str, buckets: int) -> Column:
-    """Stable hash bucket of a key, used as a partition column."""
-    col = F.col(col) if isinstance(col, str) else col
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
-
-
 def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
@@ -34,56 +25,21 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> Data
         return None
 
 
-def _touched_filter(touched: list, partition_cols: Sequence[str]) -> Column:
-    """Partition filter selecting exactly the touched partition tuples.
+def append_batch(batch: DataFrame, target: str) -> None:
+    """Add the rows of ``batch`` to the table at ``target``, without a shuffle."""
+    batch.write.mode("append").parquet(target)
 
-    Grouped by the first partition column (a few months) with the finer
-    columns as value lists, so it prunes partitions at the scan.
-    """
-    first, rest = partition_cols[0], list(partition_cols[1:])
-    if not rest:
-        return F.col(first).isin([t[0] for t in touched])
-    by_first: dict = {}
-    for t in touched:
-        by_first.setdefault(t[0], set()).add(t[1] if len(rest) == 1 else tuple(t[1:]))
-    cond = None
-    for value, finer in by_first.items():
-        if len(rest) == 1:
-            part = (F.col(first) == F.lit(value)) & F.col(rest[0]).isin(sorted(finer))
-        else:
-            part = (F.col(first) == F.lit(value)) & F.struct(*rest).isin(
-                [F.struct(*[F.lit(x) for x in f]) for f in sorted(finer)])
-        cond = part if cond is None else cond | part
-    return cond
-
-
-def merge_keep_first(batch: DataFrame, target: str, key_cols: Sequence[str],
-                     ordering: Sequence[Column], partition_cols: Sequence[str] | str
-                     ) -> DataFrame:
-    """Merge ``batch`` into the table at ``target``; returns the merged partitions.
-
-    ``batch`` must carry every target column including the partition columns,
-    which must be functions of the key so a key never spans partitions. The
-    distinct partition tuples of a batch are collected to prune the target
-    read: they are bounded by the table's partition count.
+
+def current_rows(spark: SparkSession, target: str, schema: T.StructType,
+                 key_cols: Sequence[str], ordering: Sequence[Column]) -> DataFrame:
+    """The first row by ``ordering`` of each key in the table at ``target``.
+
+    A table without any batch yet has no rows.
     """
-    spark = batch.sparkSession
-    cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
-    touched = [tuple(r) for r in batch.select(*cols).distinct().collect()]
-    if not touched:
-        return batch
-    existing = read_if_exists(spark, target, batch.schema)
-    combined = batch
-    if existing is not None:
-        combined = existing.where(_touched_filter(touched, cols)).unionByName(batch)
-    merged = keep_first(combined, key_cols, ordering)
-    # A dynamic overwrite writes to a staging folder and swaps the touched
-    # partitions in only at commit, so the old files stay readable for the
-    # whole job (and for any retried task) and a failed job leaves the
-    # target as it was.
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*cols).parquet(target))
-    return spark.read.schema(batch.schema).parquet(target).where(_touched_filter(touched, cols))
+    appended = read_if_exists(spark, target, schema)
+    if appended is None:
+        return spark.createDataFrame([], schema)
+    return keep_first(appended, key_cols, ordering)
 
 
 def period_batches(df: DataFrame, time_col: str, unit: str = "month"

@@ -12,10 +12,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from benefitlens.operators.snapshots import ENROLLMENT_KEY, latest_enrollment_versions
+from benefitlens.operators.snapshots import latest_enrollment_versions
 from benefitlens.plans import transitions as T
-from benefitlens.streaming.jobs import enrollment_ordering
-from benefitlens.streaming.merge import merge_keep_first
+from benefitlens.streaming.jobs import current_enrollment
+from benefitlens.streaming.merge import append_batch
 from tests.conftest import data_root
 
 PDP = "Medicare Prescription Drug Plan"
@@ -160,9 +160,8 @@ def test_merge_ignores_batch_split_and_order(spark, small_dir):
         order = [0, 1, 2]
         rng.shuffle(order)
         for b in order + [order[0]]:  # the last batch is a replay
-            merge_keep_first(parts.where(F.col("b") == b).drop("b"), target, ENROLLMENT_KEY,
-                             enrollment_ordering(src.columns), "file_date")
-        got = spark.read.schema(src.schema).parquet(target).select(*src.columns)
+            append_batch(parts.where(F.col("b") == b).drop("b"), target)
+        got = current_enrollment(spark, target, src.schema)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, trial
 
 
@@ -181,6 +180,47 @@ def test_upsert_resumes_on_a_kept_target(spark, small_dir):
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
 
 
+def test_upsert_after_a_stop_and_more_loads(spark, small_dir, monkeypatch):
+    """A run that stops between adding a batch and recording it, and loads that come later."""
+    from benefitlens.plans import upserts
+    from benefitlens.streaming.merge import BatchProgress
+
+    src = spark.read.parquet(f"{small_dir}/plan_enrollment.parquet")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    early = F.xxhash64(*src.columns) % 5 != 0
+    src.where(early).write.parquet(f"{root}/in/plan_enrollment.parquet")
+
+    def stop(self, batch):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(BatchProgress, "mark", stop)
+        upserts.enrollment_snapshot_upsert(spark, f"{root}/in", target=f"{root}/t")
+    for rows in (src.where(early), src):
+        got = upserts.enrollment_snapshot_upsert(spark, f"{root}/in", target=f"{root}/t")
+        want = latest_enrollment_versions(rows)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+        if rows is not src:  # More loads land in periods that are already in the table.
+            src.where(~early).write.mode("append").parquet(f"{root}/in/plan_enrollment.parquet")
+
+
+def test_records_upsert_with_articles_after_their_replies(spark, small_dir):
+    from benefitlens.operators import extraction as X
+    from benefitlens.plans import extraction, upserts
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    articles = spark.read.parquet(f"{small_dir}/enforcement_articles.parquet")
+    spark.read.parquet(f"{small_dir}/extraction_replies.parquet").write.parquet(
+        f"{root}/in/extraction_replies.parquet")
+    articles.where("article_id % 2 = 0").write.parquet(f"{root}/in/enforcement_articles.parquet")
+    upserts.extraction_records_upsert(spark, f"{root}/in", target=f"{root}/t")
+    articles.where("article_id % 2 <> 0").write.mode("append").parquet(
+        f"{root}/in/enforcement_articles.parquet")
+    got = upserts.extraction_records_upsert(spark, f"{root}/in", target=f"{root}/t")
+    want = extraction.extraction_records_frame(spark, small_dir).select(*X.UPSERT_COLUMNS)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_lineage_over_many_years_cuts_lineage(spark):
     # Invented six-year chain: A renews each year, B is split in year 2 and
     # terminated in year 4, C appears only as a successor.

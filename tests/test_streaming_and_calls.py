@@ -44,8 +44,8 @@ def test_monthly_totals_stream(spark, small_dir):
     src = spark.read.parquet(f"{small_dir}/plan_enrollment.parquet")
     root = _scratch()
     src.repartitionByRange(4, "loaded_at").write.parquet(f"{root}/in")
-    out = jobs.enrollment_monthly_totals_stream(spark, f"{root}/in", src.schema, f"{root}/l",
-                                                f"{root}/t", f"{root}/c", max_files_per_trigger=1)
+    out = jobs.enrollment_monthly_totals_stream(spark, f"{root}/in", src.schema, f"{root}/t",
+                                                f"{root}/c", max_files_per_trigger=1)
     want = (latest_enrollment_versions(src).groupBy("file_date", "state")
             .agg(F.sum("enrollment").alias("members"), F.count(F.lit(1)).alias("locations")))
     _same(out, want.select(*out.columns))
