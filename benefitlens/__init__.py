@@ -10,8 +10,8 @@ Sub-packages:
 * ``operators`` -- DataFrame -> DataFrame building blocks.
 * ``plans``     -- end-to-end jobs that read a folder of tables and return
                    (and where needed write) result tables.
-* ``streaming`` -- Structured Streaming jobs and the keyed merge they share
-                   with the batch upserts.
+* ``streaming`` -- Structured Streaming jobs and the keyed tables they
+                   share with the batch upserts.
 """
 
 __version__ = "0.1.0"
