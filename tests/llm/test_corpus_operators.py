@@ -90,6 +90,27 @@ def test_near_passages_finds_the_shared_one(docs):
     assert all(r.similarity >= 0.8 and r.words >= 50 for r in found)
 
 
+def _words(rng: random.Random, n: int) -> list[str]:
+    """Made-up words, hardly ever the same one twice."""
+    return [f"w{rng.randrange(10**9)}" for _ in range(n)]
+
+
+def _aligned(one: list[str], two: list[str]) -> list[tuple[int, int, int, int, float]]:
+    hashes, bounds = near_passages.shingles(pa.array([" ".join(one), " ".join(two)]))
+    return near_passages.alike(hashes[:bounds[1]], hashes[bounds[1]:])
+
+
+def test_near_passages_with_one_word_changed_anywhere():
+    rng = random.Random(5)
+    for size in range(50, 96, 5):
+        for place in range(size):
+            passage = _words(rng, size)
+            changed = [*passage[:place], "changed", *passage[place + 1:]]
+            found = _aligned(_words(rng, 70) + passage + _words(rng, 30),
+                             _words(rng, 20) + changed + _words(rng, 90))
+            assert len(found) == 1 and found[0][4] >= 0.8, (size, place)
+
+
 def test_quality_counts(docs):
     for r in quality_rules.quality_ledger(docs).collect():
         text = _texts()[r.doc_id] or ""
