@@ -111,6 +111,14 @@ def test_near_passages_with_one_word_changed_anywhere():
             assert len(found) == 1 and found[0][4] >= 0.8, (size, place)
 
 
+def test_near_passages_in_another_order_or_apart():
+    rng = random.Random(6)
+    p, q, between = _words(rng, 60), _words(rng, 60), _words(rng, 300)
+    later = _words(rng, 9) + p + q + _words(rng, 30)
+    for one, places in ((p + between + q, {(0, 9), (360, 69)}), (q + p, {(60, 9), (0, 69)})):
+        assert {(s, t) for s, _, t, _, _ in _aligned(one, later)} == places
+
+
 def test_quality_counts(docs):
     for r in quality_rules.quality_ledger(docs).collect():
         text = _texts()[r.doc_id] or ""
