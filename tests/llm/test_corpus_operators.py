@@ -119,6 +119,26 @@ def test_near_passages_in_another_order_or_apart():
         assert {(s, t) for s, _, t, _, _ in _aligned(one, later)} == places
 
 
+def test_near_passages_recall_with_edits(spark):
+    """Every pair of edited passages whose shingle sets agree by 80 % is found."""
+    rng = random.Random(8)
+    rows, want = [], set()
+    shingle_set = lambda w: {tuple(w[k:k + 5]) for k in range(len(w) - 4)}
+    for i in range(0, 1200, 2):
+        passage = _words(rng, rng.randint(50, 300))
+        edited = list(passage)
+        for _ in range(rng.randint(1, 1 + len(passage) // 45)):
+            at = rng.randrange(len(edited))
+            edited[at:at + rng.randint(0, 1)] = _words(rng, rng.randint(0, 1))
+        a, b = shingle_set(passage), shingle_set(edited)
+        if min(len(a), len(b)) >= 46 and 100 * len(a & b) >= 80 * len(a | b):
+            want.add((i, i + 1))
+        rows += [(i + k, " ".join(_words(rng, rng.randint(0, 90)) + text + _words(rng, 40)))
+                 for k, text in enumerate((passage, edited))]
+    found = near_passages.near_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert len(want) > 400 and want <= {(r.other_id, r.doc_id) for r in found.collect()}
+
+
 def test_quality_counts(docs):
     for r in quality_rules.quality_ledger(docs).collect():
         text = _texts()[r.doc_id] or ""
