@@ -26,7 +26,7 @@ SURGE_CHARS = 80
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(?P<raw>script|style|noscript|template|textarea|select|svg|math|iframe|object|title|head)
+      | <(?P<raw>script|style|noscript|template|textarea|select|svg|math|iframe|object|title)
         (?=[\s/>])[^>]*>(?:.*?</(?P=raw)\s*>|.*\Z)
       | <(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<more>(?:"[^"]*"|'[^']*'|[^>"'])*+)>
       | <[a-z/!?][^>]*(?:>|\Z)""", re.X | re.S | re.I)
@@ -36,6 +36,15 @@ _INLINE = frozenset(
     "td th time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SPACED = frozenset("br td th".split())
+_IN_HEAD = frozenset("base basefont bgsound link meta noframes".split())
+_ROWS = "tbody tfoot thead"
+#: Elements that may lack an end tag, and the tags that then end them by starting.
+_ENDED_BY = {name: frozenset(by.split()) for name, by in {
+    "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": f"tr {_ROWS}", "td": f"td th tr {_ROWS}",
+    "th": f"td th tr {_ROWS}", "tbody": _ROWS, "tfoot": _ROWS, "thead": _ROWS,
+    "p": "address article aside blockquote center details dialog dir div dl fieldset figcaption "
+         "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li dt dd main menu nav ol p pre search "
+         "section summary table ul"}.items()}
 _ARTICLE = frozenset(("article", "main"))
 _OTHER = frozenset("nav footer aside form menu dialog button fieldset".split())
 _ROLES = re.compile(
@@ -46,12 +55,30 @@ _ROLES = re.compile(
         sponsor(?:ed)?|subscribe|toolbar|widget)(?![a-z])""", re.X | re.I)
 
 
+def _ends(skipped: str, inside: list[str], name: str, end: bool) -> bool:
+    """Whether a tag ends an element that may lack its end tag; ``inside`` are those open in it."""
+    if not end:
+        if not inside and name in _ENDED_BY[skipped]:
+            return True
+        if name not in _INLINE | _VOID and name not in _ENDED_BY:
+            inside.append(name)
+        return False
+    if name in inside:
+        while inside.pop() != name:
+            pass
+        return False
+    if name in _ENDED_BY:
+        return not inside and (name == skipped or name != "p")
+    return name not in _INLINE | _VOID
+
+
 def _lines(page: str) -> list[tuple[str, int, bool]]:
     """Text of each block outside of page furniture, its characters in links, if in the article."""
     lines: list[tuple[str, int, bool]] = []
     text: list[str] = []
     linked = at = articles = 0
     in_link, skipped, depth = False, "", 0
+    inside: list[str] = []
 
     def close():
         nonlocal linked
@@ -62,6 +89,8 @@ def _lines(page: str) -> list[tuple[str, int, bool]]:
         linked = 0
 
     for tag in _TOKEN.finditer(page):
+        if skipped == "head" and page[at:tag.start()].strip():
+            skipped = ""
         if not skipped and tag.start() > at:
             text.append(page[at:tag.start()])
             linked += in_link * (tag.start() - at)
@@ -69,6 +98,14 @@ def _lines(page: str) -> list[tuple[str, int, bool]]:
         name = (tag["name"] or "").lower()
         if not name:
             continue
+        if skipped == "head" and name not in _IN_HEAD:
+            skipped = ""
+        elif skipped in _ENDED_BY and _ends(skipped, inside, name, bool(tag["end"])):
+            own, skipped = tag["end"] and name == skipped, ""
+            if own:
+                continue
+        elif skipped in _ENDED_BY:
+            continue
         if skipped:
             if name == skipped and name not in _VOID:
                 depth += -1 if tag["end"] else 1
@@ -85,10 +122,11 @@ def _lines(page: str) -> list[tuple[str, int, bool]]:
         if name in _ARTICLE:
             articles = max(0, articles + (-1 if tag["end"] else 1))
         elif not tag["end"] and name not in _VOID and name != "body" and (
-                name in _OTHER or name == "header" and not articles
+                name in _OTHER or name == "head" or name == "header" and not articles
                 or "=" in tag["more"] and _ROLES.search(tag["more"])):
             skipped, depth = name, 1
-    if not skipped:
+            inside.clear()
+    if not skipped or skipped == "head":
         text.append(page[at:])
     close()
     return lines

@@ -206,6 +206,18 @@ def test_main_text_leaves_page_furniture_out():
     assert main_text.main_text(None) == main_text.main_text("<p") == ""
 
 
+def test_main_text_of_pages_without_optional_end_tags():
+    text = ("word " * 30).strip()
+    for page, want in (
+            (f"<html><head><title>t</title><meta charset=utf-8><body><p>{text}", text),
+            (f"<head><title>t</title>{text}<p>more", f"{text}\nmore"),
+            (f"<ul><li class=share>Share<ul><li>x</li><li>y</ul><li>{text}</ul>", text),
+            (f"<ul><li class=share>Share</ul><p>{text}", text),
+            (f"<div><p class=notice>Notice<p>{text}</div>", text),
+            (f"<div><p class=notice>Notice</div>{text}", text)):
+        assert main_text.main_text(page) == want
+
+
 def test_nearest_neighbours_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(400, 8))
