@@ -119,6 +119,17 @@ def test_near_passages_in_another_order_or_apart():
         assert {(s, t) for s, _, t, _, _ in _aligned(one, later)} == places
 
 
+def test_near_passages_missing_in_the_first_document_with_their_sentence(spark):
+    rng = random.Random(7)
+    sentence, rest = _words(rng, 28), _words(rng, 60)
+    near = [*rest[:30], "changed", *rest[31:]]
+    texts = [sentence + _words(rng, 80), _words(rng, 40) + sentence + rest,
+             sentence + near + _words(rng, 20), sentence + _words(rng, 50)]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)],
+                                  "doc_id long, text string")
+    assert {(r.other_id, r.doc_id) for r in near_passages.near_passages(frame).collect()} == {(1, 2)}
+
+
 def test_near_passages_recall_with_edits(spark):
     """Every pair of edited passages whose shingle sets agree by 80 % is found."""
     rng = random.Random(8)
