@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from benefitlens.functions.states import STATE_NAMES, UNKNOWN_STATE, state_name
-from benefitlens.operators.crosswalk import TERMINATED, attach_successors
+from benefitlens.operators.crosswalk import TERMINATED
 from benefitlens.operators.landscape import DEDUCTIBLE, county_bounds, sentinel_for, state_bounds
 from benefitlens.operators.snapshots import year_slice
 
@@ -29,6 +29,53 @@ SUMMARY_COLUMNS = ("avg_dd_diff_max", "avg_dd_diff_min", "sum_wt_dd_diff_max",
                    "sum_wt_dd_diff_min", "members", "matched_members")
 
 
+def _by_plan(offers: DataFrame, amount: str) -> DataFrame:
+    """One row per plan with all its offers (state, county, value), repeated ones included."""
+    return (offers.where("contract_id is not null and plan_id is not null")
+            .groupBy("contract_id", "plan_id")
+            .agg(F.collect_list(F.struct("state", "county", F.col(amount).alias("value")))
+                 .alias("offers")))
+
+
+def plan_profiles(pairs: DataFrame, curr: DataFrame, nxt: DataFrame,
+                  amount: str = DEDUCTIBLE) -> DataFrame:
+    """All that the lookups need to know about a plan, in one row per plan (cid_curr, pid_curr).
+
+    ``offers`` are the plan's own offers in ``curr``. ``successors`` holds the ids and status of each
+    successor with its offers in ``nxt``. A plan is offered in so many counties at most, so rows
+    stay small; only these lookup tables are shuffled to build them.
+    """
+    after = _by_plan(nxt, amount).withColumnsRenamed(
+        {"contract_id": "cid_next", "plan_id": "pid_next", "offers": "offers_next"})
+    successors = (pairs.where("cid_curr is not null and pid_curr is not null")
+                  .join(after, ["cid_next", "pid_next"], "left")
+                  .groupBy("cid_curr", "pid_curr")
+                  .agg(F.collect_list(F.struct("cw_status", "offers_next")).alias("successors")))
+    own = _by_plan(curr, amount).withColumnsRenamed({"contract_id": "cid_curr", "plan_id": "pid_curr"})
+    return own.join(successors, ["cid_curr", "pid_curr"], "full")
+
+
+def _values_at(offers: str | Column, sentinel: str) -> Column:
+    """The values found for a row's place: each county match with each state-wide one.
+
+    A county value comes before a state-wide one. A lookup without any match counts as one NULL.
+    """
+    def matches(county: Column) -> Column:
+        here = F.filter(offers, lambda o: (o.state == F.col("state")) & (o.county == county))
+        found = F.transform(here, lambda o: o.value)
+        return F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(None)))
+
+    wide = matches(F.lit(sentinel))
+    return F.flatten(F.transform(matches(F.col("county")),
+                                 lambda x: F.transform(wide, lambda y: F.coalesce(x, y))))
+
+
+def broadcast_small(lookup: DataFrame, rows: int = 100_000) -> DataFrame:
+    """``lookup`` marked for a broadcast if it has at most ``rows`` narrow rows, else as it is."""
+    few = lookup.limit(rows + 1).count() <= rows
+    return F.broadcast(lookup) if few else lookup
+
+
 def deductible_change_detail(snapshot: DataFrame, pairs: DataFrame, landscape: DataFrame,
                              curr_year: int, next_year: int,
                              sentinel_curr: str | None = None, sentinel_next: str | None = None,
@@ -38,60 +85,44 @@ def deductible_change_detail(snapshot: DataFrame, pairs: DataFrame, landscape: D
     """One row per snapshot row and successor, with deductible bounds and changes.
 
     Every lookup is a left join on exact keys; repeated landscape keys fan out
-    (they are real offers, so they are never made unique silently). The
-    lookups are projected to keys plus one value before joining so only those
-    columns are read and shuffled. ``amount`` names the landscape column to follow, such as
-    the monthly premium.
+    (they are real offers, so they are never made unique silently). Crosswalk and offers come as
+    one profile per plan, so the snapshot is shuffled by plan once at most, whatever its
+    size. ``amount`` names the landscape column to follow, such as the monthly premium.
     """
     s_curr = sentinel_for(curr_year) if sentinel_curr is None else sentinel_curr
     s_next = sentinel_for(next_year) if sentinel_next is None else sentinel_next
-    facts = (snapshot.select("contract_id", "plan_id", "state", "county", "plan_type",
-                             "offers_part_d", "parent_organization",
-                             "organization_marketing_name", "enrollment")
-             .withColumn("state", state_name("state", state_names)))
-    base = (attach_successors(facts, pairs)
-            .withColumnsRenamed({"contract_id": "cid_curr", "plan_id": "pid_curr"}))
-
+    facts = snapshot.select(
+        F.col("contract_id").alias("cid_curr"), F.col("plan_id").alias("pid_curr"),
+        state_name("state", state_names).alias("state"), "county", "plan_type", "offers_part_d",
+        "parent_organization", "organization_marketing_name", "enrollment")
     curr, nxt = (year_slice(landscape, year).select("state", "county", "contract_id", "plan_id", amount)
                  for year in (curr_year, next_year))
 
-    def lookup(offers: DataFrame, cid: str, pid: str, value: str) -> DataFrame:
-        return offers.select("state", "county", F.col("contract_id").alias(cid),
-                             F.col("plan_id").alias(pid), F.col(amount).alias(value))
-
-    def statewide(offers: DataFrame, sentinel: str, cid: str, pid: str, value: str) -> DataFrame:
-        return (offers.where(F.col("county") == sentinel)
-                .select("state", F.col("contract_id").alias(cid), F.col("plan_id").alias(pid),
-                        F.col(amount).alias(value)))
-
-    cb = county_bounds(nxt, amount).select("state", "county", F.col("dd_min").alias("cb_min"),
-                                           F.col("dd_max").alias("cb_max"))
+    cb = broadcast_small(county_bounds(nxt, amount).select(
+        "state", "county", F.col("dd_min").alias("cb_min"), F.col("dd_max").alias("cb_max")))
     # One row for each name that a state code can have, so it is always small enough to broadcast.
     names = [*state_names.values(), UNKNOWN_STATE]
     sb = F.broadcast(state_bounds(nxt.where(F.col("state").isin(names)), amount).select(
         "state", F.col("dd_min").alias("sb_min"), F.col("dd_max").alias("sb_max")))
 
-    joined = (base
-              .join(lookup(curr, "cid_curr", "pid_curr", "dd_curr_county"),
-                    ["state", "county", "cid_curr", "pid_curr"], "left")
-              .join(statewide(curr, s_curr, "cid_curr", "pid_curr", "dd_curr_state"),
-                    ["state", "cid_curr", "pid_curr"], "left")
-              .join(lookup(nxt, "cid_next", "pid_next", "dd_next_county"),
-                    ["state", "county", "cid_next", "pid_next"], "left")
-              .join(statewide(nxt, s_next, "cid_next", "pid_next", "dd_next_state"),
-                    ["state", "cid_next", "pid_next"], "left")
-              .join(cb, ["state", "county"], "left")
-              .join(sb, ["state"], "left"))
+    placed = (facts.join(plan_profiles(pairs, curr, nxt, amount), ["cid_curr", "pid_curr"], "left")
+              .join(cb, ["state", "county"], "left").join(sb, ["state"], "left"))
+    kept = ("plan_type", "offers_part_d", "parent_organization", "organization_marketing_name",
+            "state", "county", "cid_curr", "pid_curr", "enrollment", "cb_min", "cb_max", "sb_min", "sb_max")
+    followed = placed.select(*kept, _values_at("offers", s_curr).alias("values"),
+                             F.explode_outer("successors").alias("to"))
+    joined = (followed.select(*kept, F.col("to.cw_status").alias("cw_status"),
+                              _values_at(F.col("to.offers_next"), s_next).alias("values_next"),
+                              F.explode("values").alias("dd_curr"))
+              .select(*kept, "cw_status", "dd_curr", F.explode("values_next").alias("dd_next")))
 
     continuing = F.col("cw_status").isNotNull() & (F.col("cw_status") != F.lit(terminated_status))
-    dd_curr = F.coalesce("dd_curr_county", "dd_curr_state")
-    dd_next = F.coalesce("dd_next_county", "dd_next_state")
-    hi = F.when(continuing, dd_next).otherwise(F.coalesce("cb_max", "sb_max"))
-    lo = F.when(continuing, dd_next).otherwise(F.coalesce("cb_min", "sb_min"))
+    hi = F.when(continuing, F.col("dd_next")).otherwise(F.coalesce("cb_max", "sb_max"))
+    lo = F.when(continuing, F.col("dd_next")).otherwise(F.coalesce("cb_min", "sb_min"))
     staged = joined.select(
         "plan_type", "offers_part_d", "parent_organization", "organization_marketing_name",
         "state", "county", "cid_curr", "pid_curr", "enrollment", "cw_status",
-        dd_curr.alias("dd_curr"), hi.alias("dd_next_max"), lo.alias("dd_next_min"))
+        "dd_curr", hi.alias("dd_next_max"), lo.alias("dd_next_min"))
     enrollment = F.col("enrollment").cast("double")
     return staged.select(
         *DETAIL_COLUMNS[:10], "dd_next_max", "dd_next_min",
