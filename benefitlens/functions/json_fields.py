@@ -2,9 +2,13 @@
 
 A reply is expected to hold one JSON object. The candidate text is cut from
 the first ``{`` to the last ``}``; it is accepted only when it is exactly one
-strict JSON object. Values are read through Spark's VARIANT type, so lists
-where one value was asked, numbers written as text and the like are handled
-with built-in expressions that stay inside whole-stage code generation.
+strict JSON object.
+
+Spark's JSON readers rewrite numbers (``1.50`` becomes ``1.5``), and VARIANT sorts keys. Values
+are therefore read as text whose scalars are tagged: an accepted object is first rewritten so
+that ``"a"`` becomes ``"Sa"`` and ``1.50`` becomes ``"N1.50"``. After that, one ``from_json`` reads
+all fields, each value's first character tells its kind, and nested values keep
+their key order and their numbers as written.
 """
 
 from __future__ import annotations
@@ -17,7 +21,6 @@ STATUS_CALL_FAILED = "call_failed"
 STATUS_NO_JSON = "no_json"
 STATUS_BAD_JSON = "bad_json"
 
-_NUMERIC_SCHEMA = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 # A plain decimal number: optional sign, digits with an optional fraction,
 # optional exponent.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -62,63 +65,94 @@ def reply_status(text: Column | str, span: Column | str) -> Column:
             .otherwise(STATUS_BAD_JSON))
 
 
-def record_variant(span: Column | str) -> Column:
-    """The parsed object of a span (call only where the status is ok)."""
-    return F.try_variant_get(_wrapped(_c(span), 0), "$[0]", "variant")
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_TOKENS = rf"({_STRING}\s*+:)|({_STRING})|(-?[0-9][0-9.eE+-]*+)"
+
+
+def tagged(json: Column | str) -> Column:
+    """Valid JSON with ``S`` in front of each string value and numbers as strings that start with ``N``.
+
+    Keys stay as they are. The marks in between are control characters, which valid JSON can't hold.
+    """
+    marked = F.regexp_replace(_c(json), _TOKENS, "$1\u0002$2\u0003$3\u0004")
+    for old, new in (("\u0002\u0003\u0004", ""), ('\u0002"', '"S'), ("\u0003\u0004", ""),
+                     ("\u0002\u0003", '"N'), ("\u0004", '"')):
+        marked = F.replace(marked, F.lit(old), F.lit(new))
+    return marked
+
+
+# An escaped surrogate pair, and the same inside a JSON string, after whole escaped backslashes.
+_PAIR = r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+_QUOTED_PAIR = (r"(?<!\\)((?:\\{4})*+)\\\\(u[dD][89abAB][0-9a-fA-F]{2})"
+                r"\\\\(u[dD][c-fC-F][0-9a-fA-F]{2})")
+
+
+def _with_pairs(text: Column) -> Column:
+    """Characters beyond U+FFFF, which Spark escapes in nested values, as they were written."""
+    quoted = F.regexp_replace(F.to_json(F.struct(text.alias("t"))), _QUOTED_PAIR, r"$1\\$2\\$3")
+    return F.when(text.rlike(_PAIR), F.from_json(quoted, "t string")["t"]).otherwise(text)
+
+
+def _json_text(v: Column) -> Column:
+    """The compact JSON text that a tagged value other than a string stands for."""
+    numbers = F.regexp_replace(v, r'"N(-?[0-9][0-9.eE+-]*+)"(?!:)', "$1")
+    nested = F.regexp_replace(numbers, r'"S((?:[^"\\]++|\\.)*+)"(?!:)', '"$1"')
+    return F.when(_is_number(v), _scalar(v)).otherwise(_with_pairs(nested))
+
+
+def record_fields(span: Column | str, names: tuple[str, ...] | None = None) -> Column:
+    """The tagged values of a span under ``names`` (all record fields if None), keys matched exactly.
+
+    Call it only where the status is ok. A missing key and a JSON null both give NULL.
+    """
+    names = names or tuple(n for n, _ in RECORD_FIELDS)
+    return F.from_json(tagged(span), ", ".join(f"`{n}` string" for n in names))
 
 
 def field(rec: Column, name: str) -> Column:
-    """Value under key ``name`` (exact match); SQL NULL when the key is missing."""
-    return F.try_variant_get(rec, f"$['{name}']", "variant")
+    """The tagged value of one field of ``record_fields``."""
+    return rec[name]
 
 
-def _schema(v: Column) -> Column:
-    return F.schema_of_variant(v)
+def _scalar(v: Column) -> Column:
+    return F.substring(v, 2, 2**31 - 1)
 
 
 def _is_string(v: Column) -> Column:
-    return _schema(v) == "STRING"
+    return v.startswith("S")
 
 
 def _is_number(v: Column) -> Column:
-    return _schema(v).rlike(_NUMERIC_SCHEMA)
+    return v.startswith("N")
+
 
+def _is_list(v: Column) -> Column:
+    return v.startswith("[")
 
-def _as_string(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "string")
+
+def _items(v: Column) -> Column:
+    return F.from_json(F.when(_is_list(v), v), "array<string>")
 
 
 def _item_text(x: Column) -> Column:
     """A list item as text: strings as they are, anything else as compact JSON."""
-    return F.when(_is_string(x), _as_string(x)).otherwise(F.to_json(x))
+    return F.when(_is_string(x), _scalar(x)).otherwise(_json_text(x))
 
 
 def _falsy(x: Column) -> Column:
     """JSON null, "", numeric zero, false, [] or {}."""
-    js = F.to_json(x)
-    zero = _is_number(x) & (F.try_variant_get(x, "$", "double") == 0)
-    return (F.is_variant_null(x) | js.isin('""', "false", "[]", "{}")
-            | F.coalesce(zero, F.lit(False)))
-
-
-def _kind(v: Column, t: Column | None) -> Column:
-    return F.schema_of_variant(v) if t is None else t
+    zero = _is_number(x) & (_scalar(x).try_cast("double") == 0)
+    return x.isNull() | x.isin("S", "false", "[]", "{}") | F.coalesce(zero, F.lit(False))
 
 
-def text_value(v: Column, t: Column | None = None) -> Column:
+def text_value(v: Column) -> Column:
     """A free-text field as one string.
 
     A string is kept unchanged; a number, boolean or object gives its JSON
-    text; a list keeps its truthy items, joined with ``'; '``. ``t`` is the
-    value's ``schema_of_variant`` when already computed.
+    text; a list keeps its truthy items, joined with ``'; '``.
     """
-    t = _kind(v, t)
-    items = F.try_variant_get(v, "$", "array<variant>")
-    joined = F.array_join(F.transform(F.filter(items, lambda x: ~_falsy(x)), _item_text), "; ")
-    return (F.when(v.isNull() | (t == "VOID"), F.lit(None).cast("string"))
-            .when(t == "STRING", _as_string(v))
-            .when(t.startswith("ARRAY"), joined)
-            .otherwise(F.to_json(v)))
+    joined = F.array_join(F.transform(F.filter(_items(v), lambda x: ~_falsy(x)), _item_text), "; ")
+    return F.when(_is_list(v), joined).otherwise(_item_text(v))
 
 
 def clean_number_text(s: Column) -> Column:
@@ -129,19 +163,14 @@ def clean_number_text(s: Column) -> Column:
 
 
 def _scalar_amount(x: Column) -> Column:
-    return (F.when(_is_number(x), F.try_variant_get(x, "$", "double"))
-            .when(_is_string(x), clean_number_text(_as_string(x))))
+    return (F.when(_is_number(x), _scalar(x).try_cast("double"))
+            .when(_is_string(x), clean_number_text(_scalar(x))))
 
 
-def amount_value(v: Column, t: Column | None = None) -> Column:
+def amount_value(v: Column) -> Column:
     """A money or count field as a double; lists give their largest clean item."""
-    t = _kind(v, t)
-    items = F.try_variant_get(v, "$", "array<variant>")
-    cleaned = F.filter(F.transform(items, _scalar_amount), lambda x: x.isNotNull())
-    return (F.when(v.isNull() | (t == "VOID"), F.lit(None).cast("double"))
-            .when(t.startswith("ARRAY"), F.array_max(cleaned))
-            .when(t.rlike(_NUMERIC_SCHEMA), F.try_variant_get(v, "$", "double"))
-            .when(t == "STRING", clean_number_text(_as_string(v))))
+    cleaned = F.filter(F.transform(_items(v), _scalar_amount), lambda x: x.isNotNull())
+    return F.when(_is_list(v), F.array_max(cleaned)).otherwise(_scalar_amount(v))
 
 
 # Month names and their three-letter forms, matched case-insensitively.
@@ -197,22 +226,15 @@ def parse_date_text(s: Column) -> Column:
             .when(t.rlike(_YEAR), _ymd(g(_YEAR, 1), F.lit(1), F.lit(1))))
 
 
-def date_value(v: Column, t: Column | None = None) -> Column:
+def date_value(v: Column) -> Column:
     """A date field: strings and numbers are read as text; anything else is NULL."""
-    t = _kind(v, t)
-    text = F.when(t == "STRING", _as_string(v)).when(t.rlike(_NUMERIC_SCHEMA), F.to_json(v))
-    return parse_date_text(text)
+    return parse_date_text(F.when(_is_string(v) | _is_number(v), _scalar(v)))
 
 
-def list_value(v: Column, t: Column | None = None) -> Column:
+def list_value(v: Column) -> Column:
     """A list field as ``array<string>``: a scalar becomes a one-item list."""
-    t = _kind(v, t)
-    items = F.try_variant_get(v, "$", "array<variant>")
-    as_items = F.transform(items, lambda x: F.when(F.is_variant_null(x), F.lit(None)
-                                                    .cast("string")).otherwise(_item_text(x)))
-    return (F.when(v.isNull() | (t == "VOID"), F.lit(None).cast("array<string>"))
-            .when(t.startswith("ARRAY"), as_items)
-            .otherwise(F.array(F.when(t == "STRING", _as_string(v)).otherwise(F.to_json(v)))))
+    return (F.when(_is_list(v), F.transform(_items(v), _item_text))
+            .when(v.isNotNull(), F.array(_item_text(v))))
 
 
 TEXT_FIELDS = ("case_status", "subject_name", "subject_type", "subject_role", "location_city",
@@ -241,22 +263,13 @@ def _wanted(names):
     return [(n, k) for n, k in RECORD_FIELDS if k != "key" and (names is None or n in names)]
 
 
-def cleaned_fields(rec: Column, names=None) -> list[Column]:
-    """Cleaned columns for the extracted fields (the echoed key is never used)."""
-    return [CLEANERS[k](field(rec, n)).alias(n) for n, k in _wanted(names)]
-
-
-def with_cleaned_fields(df, rec_col: str, keep, names=None):
-    """``keep`` columns of ``df`` plus the cleaned fields of its ``rec_col`` object.
+def with_cleaned_fields(df, span: Column, keep, names=None):
+    """``keep`` columns of ``df`` plus the cleaned fields of the object in ``span``.
 
-    Staged projections: each field's value is looked up once, then its type
-    once, then cleaned from those columns. This keeps every generated method
-    small enough for whole-stage code generation.
+    A NULL ``span`` gives NULL fields. The object is read once: as a generator, ``inline`` keeps the
+    optimizer from reading it again for each field.
     """
     wanted = _wanted(names)
-    keep = list(keep)
-    vals = df.select(*keep, *[field(F.col(rec_col), n).alias(f"__v_{n}") for n, _ in wanted])
-    kinds = vals.select(*keep, *[F.col(f"__v_{n}") for n, _ in wanted],
-                        *[F.schema_of_variant(f"__v_{n}").alias(f"__t_{n}") for n, _ in wanted])
-    return kinds.select(*keep, *[CLEANERS[k](F.col(f"__v_{n}"), F.col(f"__t_{n}")).alias(n)
-                                 for n, k in wanted])
+    fields = record_fields(span, tuple(n for n, _ in wanted))
+    read = df.select(*keep, F.inline_outer(F.array(fields)).alias(*(f"__v_{n}" for n, _ in wanted)))
+    return read.select(*keep, *[CLEANERS[k](F.col(f"__v_{n}")).alias(n) for n, k in wanted])

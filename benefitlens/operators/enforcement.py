@@ -111,9 +111,8 @@ def distinct_subjects(records: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def enum_violations(usable: DataFrame) -> DataFrame:
     """Usable replies whose subject type or case status is outside the allowed values."""
-    vals = usable.select("reply_id", "article_id",
-                         J.text_value(J.field(F.col("rec"), "subject_type")).alias("subject_type"),
-                         J.text_value(J.field(F.col("rec"), "case_status")).alias("case_status"))
+    vals = J.with_cleaned_fields(usable, F.col("span"), ["reply_id", "article_id"],
+                                 ("subject_type", "case_status"))
     checks = F.array(
         F.when(F.col("subject_type").isNotNull() & ~F.col("subject_type").isin(list(SUBJECT_TYPES)),
                F.struct(F.lit("subject_type").alias("field"), F.col("subject_type").alias("value"))),

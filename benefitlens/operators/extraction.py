@@ -3,7 +3,7 @@
 Replies are append-only: every call attempt is a row. The record of an
 article comes from the newest usable reply, else the newest attempt, so a
 later failure never displaces an earlier success. All parsing is native
-(regular expressions and VARIANT), so the whole chain stays in the JVM.
+(regular expressions and Spark's JSON functions), so the whole chain stays in the JVM.
 """
 
 from __future__ import annotations
@@ -30,9 +30,8 @@ def parsed_replies(replies: DataFrame) -> DataFrame:
 
 
 def usable_records(replies: DataFrame) -> DataFrame:
-    """Replies with status ok, with the parsed object as ``rec``."""
-    p = parsed_replies(replies).where(F.col("status") == J.STATUS_OK)
-    return p.withColumn("rec", J.record_variant("span"))
+    """Replies with status ok; their ``span`` holds exactly one JSON object."""
+    return parsed_replies(replies).where(F.col("status") == J.STATUS_OK)
 
 
 def _choice_order() -> F.Column:
@@ -61,8 +60,8 @@ def records_from_chosen(articles: DataFrame, chosen: DataFrame) -> DataFrame:
     ok = F.col("status") == J.STATUS_OK
     error = F.when(F.col("reply_id").isNull(), F.lit(NO_REPLY)).when(~ok, F.col("status"))
     withrec = base.select(*ARTICLE_COLUMNS, "reply_id", error.alias("error"),
-                          F.when(ok, J.record_variant("span")).alias("rec"))
-    out = J.with_cleaned_fields(withrec, "rec", [*ARTICLE_COLUMNS, "reply_id", "error"])
+                          F.when(ok, F.col("span")).alias("span"))
+    out = J.with_cleaned_fields(withrec, F.col("span"), [*ARTICLE_COLUMNS, "reply_id", "error"])
     fields = [n for n, k in J.RECORD_FIELDS if k != "key"]
     return out.select(*ARTICLE_COLUMNS, "reply_id", *fields, "error")
 
@@ -125,8 +124,8 @@ def reply_candidates(replies: DataFrame) -> DataFrame:
     ok = F.col("status") == J.STATUS_OK
     staged = p.select("article_id", "reply_id", ok.alias("usable"), "requested_at",
                       F.when(~ok, F.col("status")).alias("error"),
-                      F.when(ok, J.record_variant("span")).alias("rec"))
-    out = J.with_cleaned_fields(staged, "rec",
+                      F.when(ok, F.col("span")).alias("span"))
+    out = J.with_cleaned_fields(staged, F.col("span"),
                                 ["article_id", "reply_id", "usable", "requested_at", "error"],
                                 UPSERT_FIELDS)
     return out.select("article_id", "reply_id", "usable", "requested_at", *UPSERT_FIELDS, "error")

@@ -28,13 +28,13 @@ Indictment, Arrest
   violation_types       array of strings - each violation the article names
   violation_start_date  string   - YYYY-MM-DD, or YYYY when only the year is known
   violation_end_date    string   - YYYY-MM-DD, or YYYY when only the year is known
-  affected_programs     array of strings - for example Medicare, Medicaid
-  resolution_type       string   - for example "settlement" or "guilty plea"
+  affected_programs     array of strings
+  resolution_type       string
   resolution_date       string   - YYYY-MM-DD, or YYYY when only the year is known
   prison_term           string
   probation_term        string
   victims_affected      integer  - number of victims or patients
-  victim_type           string   - for example "elderly" or "disabled"
+  victim_type           string
 
 Use null for anything the article does not state; never guess and never leave a value empty."""
 

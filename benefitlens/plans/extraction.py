@@ -8,6 +8,7 @@ also write their tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from benefitlens.functions import json_fields as J
 from benefitlens.operators import enforcement as E
@@ -76,18 +77,21 @@ def extraction_records_frame(spark: SparkSession, base: str) -> DataFrame:
 
 
 def extraction_records(spark: SparkSession, base: str) -> DataFrame:
-    """The typed record table; writes it and the quarantine of failed articles.
+    """The typed record table; writes it and the quarantine of failed articles."""
+    return records_and_quarantine(spark, base)[0]
+
+
+def records_and_quarantine(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The typed record table and the articles whose extraction failed, both written.
 
     Replies are parsed and chosen once per article; that table is stored and
     both outputs are derived from it.
     """
     articles = _articles(spark, base)
     chosen = cut_lineage(X.chosen_replies(_replies(spark, base), carry=X.FAILURE_CARRY))
-    stored = write_table(X.records_from_chosen(articles, chosen),
-                         result_path(spark, "extraction_records", base))
-    write_table(X.failures_from_chosen(articles, chosen),
-                result_path(spark, "extraction_records_quarantine", base))
-    return stored
+    folder = result_path(spark, "extraction_records", base)
+    return (write_table(X.records_from_chosen(articles, chosen), folder + "/records"),
+            write_table(X.failures_from_chosen(articles, chosen), folder + "/quarantine"))
 
 
 def extraction_failures_quarantine(spark: SparkSession, base: str) -> DataFrame:
@@ -103,25 +107,25 @@ def _usable(spark: SparkSession, base: str) -> DataFrame:
 def extracted_text_fields(spark: SparkSession, base: str) -> DataFrame:
     """The ten free-text fields of each usable reply as strings."""
     u = _usable(spark, base)
-    return J.with_cleaned_fields(u, "rec", ["reply_id"], J.TEXT_FIELDS)
+    return J.with_cleaned_fields(u, F.col("span"), ["reply_id"], J.TEXT_FIELDS)
 
 
 def extracted_amount_fields(spark: SparkSession, base: str) -> DataFrame:
     """Money and count fields of each usable reply as numbers."""
     u = _usable(spark, base)
-    return J.with_cleaned_fields(u, "rec", ["reply_id"], J.AMOUNT_FIELDS)
+    return J.with_cleaned_fields(u, F.col("span"), ["reply_id"], J.AMOUNT_FIELDS)
 
 
 def extracted_date_fields(spark: SparkSession, base: str) -> DataFrame:
     """The three date fields of each usable reply as dates."""
     u = _usable(spark, base)
-    return J.with_cleaned_fields(u, "rec", ["reply_id"], J.DATE_FIELDS)
+    return J.with_cleaned_fields(u, F.col("span"), ["reply_id"], J.DATE_FIELDS)
 
 
 def extracted_list_fields(spark: SparkSession, base: str) -> DataFrame:
     """Violation types and affected programs of each usable reply as string arrays."""
     u = _usable(spark, base)
-    return J.with_cleaned_fields(u, "rec", ["reply_id"], J.LIST_FIELDS)
+    return J.with_cleaned_fields(u, F.col("span"), ["reply_id"], J.LIST_FIELDS)
 
 
 def extraction_enum_violations(spark: SparkSession, base: str) -> DataFrame:

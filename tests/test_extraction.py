@@ -96,7 +96,7 @@ VALUE_CASES = [
 
 def test_value_cases(spark):
     df = spark.createDataFrame([(f'{{"v": {j}}}',) for j, *_ in VALUE_CASES], "j string")
-    v = J.field(F.try_parse_json("j"), "v")
+    v = J.field(J.record_fields("j", ("v",)), "v")
     rows = df.select(J.text_value(v).alias("t"), J.amount_value(v).alias("a"),
                      J.date_value(v).cast("string").alias("d")).collect()
     for (j, t, a, d), r in zip(VALUE_CASES, rows):

@@ -13,7 +13,6 @@ import pytest
 from benefitlens.functions import json_fields as J
 from benefitlens.operators import extraction as XO
 from benefitlens.plans import extraction as X
-from benefitlens.session import table_path
 from tests import reply_rules as R
 from tests.conftest import data_root
 
@@ -242,10 +241,9 @@ def test_reply_tables(spark, world):
 
 def test_combined_job_matches_separate_frames(spark, world):
     b = world["base"]
-    stored = X.extraction_records(spark, b)
+    stored, q = X.records_and_quarantine(spark, b)
     frame = X.extraction_records_frame(spark, b)
     assert stored.exceptAll(frame).count() == 0 and frame.exceptAll(stored).count() == 0
-    q = spark.read.parquet(table_path(spark, "extraction_failures_quarantine"))
     want = XO.failures(spark.read.parquet(f"{b}/enforcement_articles.parquet"),
                        spark.read.parquet(f"{b}/extraction_replies.parquet"))
     assert sorted(map(tuple, q.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
