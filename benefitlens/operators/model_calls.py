@@ -30,7 +30,8 @@ ModelFactory = Callable[[], Model]
 CALL_COLUMNS = "requested_at timestamp, reply_text string, stop_reason string, error_message string"
 
 
-def _call_partitions(factory: ModelFactory, key_cols: list[str], retries: int, backoff: float):
+def _call_partitions(factory: ModelFactory, system_prompt: str, key_cols: list[str], retries: int,
+                     backoff: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = factory()
         for pdf in batches:
@@ -41,7 +42,7 @@ def _call_partitions(factory: ModelFactory, key_cols: list[str], retries: int, b
                 started = pd.Timestamp.now(tz="UTC")
                 for attempt in range(retries + 1):
                     try:
-                        reply = model(row.system_prompt, row.user_prompt)
+                        reply = model(system_prompt, row.user_prompt)
                         text, stop = reply if isinstance(reply, tuple) else (reply, "end_turn")
                         err = None
                         break
@@ -59,19 +60,26 @@ def _call_partitions(factory: ModelFactory, key_cols: list[str], retries: int, b
     return run
 
 
-def call_model(prompts: DataFrame, key_cols: list[str], factory: ModelFactory,
-               partitions: int | None = None, retries: int = 0,
-               backoff: float = 1.0) -> DataFrame:
+def spread_calls(rows: DataFrame, key_cols: list[str], partitions: int | None = None) -> DataFrame:
+    """``rows`` dealt over as many partitions as calls may run at once.
+
+    Do this before adding text that all prompts share, which then isn't shuffled.
+    """
+    return rows.repartition(partitions or default_parallelism(rows.sparkSession), *key_cols)
+
+
+def call_model(prompts: DataFrame, key_cols: list[str], factory: ModelFactory, system_prompt: str,
+               retries: int = 0, backoff: float = 1.0) -> DataFrame:
     """One call per prompt row: key columns plus request time, reply or failure.
 
-    ``prompts`` needs ``key_cols``, ``system_prompt`` and ``user_prompt``;
-    only those columns are sent to Python.
+    ``prompts`` needs ``key_cols`` and ``user_prompt``; only those columns are sent to
+    Python. One client is built and used per partition (see ``spread_calls``). The system prompt
+    is the same for all rows and travels with the task, not with each row.
     """
-    n = partitions or default_parallelism(prompts.sparkSession)
-    narrow = prompts.select(*key_cols, "system_prompt", "user_prompt").repartition(n, *key_cols)
+    narrow = prompts.select(*key_cols, "user_prompt")
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
                            for f in narrow.schema.fields if f.name in key_cols)
-    return narrow.mapInPandas(_call_partitions(factory, key_cols, retries, backoff),
+    return narrow.mapInPandas(_call_partitions(factory, system_prompt, key_cols, retries, backoff),
                               f"{key_schema}, {CALL_COLUMNS}")
 
 

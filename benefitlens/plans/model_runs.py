@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from benefitlens.operators import extraction as X
 from benefitlens.operators import prompts as P
-from benefitlens.operators.model_calls import ModelFactory, call_model, with_new_ids
-from benefitlens.plans.catalog import STUDY_CATALOGS, catalog_prompts
-from benefitlens.session import cut_lineage, table_path
+from benefitlens.operators.model_calls import ModelFactory, call_model, spread_calls, with_new_ids
+from benefitlens.plans.catalog import STUDY_CATALOGS, attach_catalogs, profile_prompts
+from benefitlens.session import result_path, table_path
+from benefitlens.sources.runs import Run
 from benefitlens.sources.sinks import write_table
 from benefitlens.sources.tables import ARTICLES, REPLIES, read_table
 from benefitlens.streaming.merge import read_if_exists
@@ -55,27 +56,31 @@ def model_extraction_calls(spark: SparkSession, base: str, factory: ModelFactory
     """Call the model once per pending article and append one reply row per call.
 
     Pending articles are chosen before any call (with ``n``, the n smallest
-    ids). They are called in rounds of about ``round_size`` articles; each round is stored
-    before the next one starts. Returns the rows appended by this run.
+    ids), and their prompts are stored once, by round. Each round of about ``round_size``
+    articles reads its own prompts only, and its replies are stored before the
+    next one starts. Returns the rows appended by this run.
     """
     articles = read_table(spark, base, ARTICLES)
     replies, store = reply_store(spark, base, workspace)
     todo = X.pending(articles, replies)
     if n is not None:
         todo = todo.orderBy("article_id").limit(n)
-    todo = cut_lineage(todo.select("article_id", "attempts"))
-    rounds = max(1, -(-todo.count() // round_size))
-    top = _largest_id(replies)
-    for i in range(rounds):
-        now = todo.where(F.pmod(F.xxhash64("article_id"), F.lit(rounds)) == i)
-        prompts = P.extraction_prompts(articles, system_prompt, user_template).join(
-            now, "article_id", "inner")
-        calls = call_model(prompts, ["article_id", "attempts"], factory, partitions, retries)
-        used = top if i == 0 else _largest_id(reply_store(spark, base, workspace)[0])
-        with_new_ids(calls, used).select(
-            "reply_id", "article_id", (F.col("attempts") + 1).cast("int").alias("attempt"),
-            "requested_at", F.lit(model_name).alias("model"), "stop_reason", "reply_text",
-            "error_message").write.mode("append").parquet(store)
+    with Run(spark, _workspace(spark, base, workspace) + "/runs") as run:
+        todo = run.intermediate(todo.select("article_id", "attempts"))
+        rounds = max(1, -(-todo.count() // round_size))
+        prompts = P.extraction_prompts(articles, system_prompt, user_template).drop("system_prompt")
+        turn = F.pmod(F.xxhash64("article_id"), F.lit(rounds)).cast("int")
+        work = run.intermediate(prompts.join(todo, "article_id").withColumn("turn", turn)
+                                .repartition("turn", F.pmod("article_id", F.lit(16))), ["turn"])
+        top = _largest_id(replies)
+        for i in range(rounds):
+            now = spread_calls(work.where(F.col("turn") == i), ["article_id"], partitions)
+            calls = call_model(now, ["article_id", "attempts"], factory, system_prompt, retries)
+            used = top if i == 0 else _largest_id(reply_store(spark, base, workspace)[0])
+            with_new_ids(calls, used).select(
+                "reply_id", "article_id", (F.col("attempts") + 1).cast("int").alias("attempt"),
+                "requested_at", F.lit(model_name).alias("model"), "stop_reason", "reply_text",
+                "error_message").write.mode("append").parquet(store)
     # The rows of this run are those with ids above the previous maximum.
     return spark.read.schema(replies.schema).parquet(store).where(F.col("reply_id") > top)
 
@@ -108,10 +113,10 @@ def catalog_prompt_answers(spark: SparkSession, base: str, factory: ModelFactory
                            file_names: Sequence[str] = STUDY_CATALOGS, partitions: int | None = None,
                            retries: int = 0) -> DataFrame:
     """Send each organisation's catalog prompt to the model and store the answers."""
-    prompts = catalog_prompts(spark, base, file_names=file_names).select(
-        "profile_id", F.lit(PROJECT_SYSTEM_PROMPT).alias("system_prompt"),
-        F.col("message").alias("user_prompt"))
-    answers = call_model(prompts, ["profile_id"], factory, partitions, retries)
+    profiles = spread_calls(profile_prompts(spark, base), ["profile_id"], partitions)
+    prompts = attach_catalogs(spark, base, profiles, file_names)
+    answers = call_model(prompts.withColumnRenamed("message", "user_prompt"), ["profile_id"], factory,
+                         PROJECT_SYSTEM_PROMPT, retries)
     out = answers.select("profile_id", "requested_at", F.col("reply_text").alias("answer"),
                          "stop_reason", "error_message")
-    return write_table(out, table_path(spark, "catalog_prompt_answers", scope=base))
+    return write_table(out, result_path(spark, "catalog_prompt_answers", base))

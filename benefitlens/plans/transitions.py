@@ -89,11 +89,16 @@ def plan_successors(spark: SparkSession, base: str, year: int = CURR_YEAR) -> Da
     return attach_successors(snap, _pairs(spark, base, year))
 
 
+def exit_impact(snapshot: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Members of an enrollment snapshot by plan type and crosswalk status."""
+    snap = snapshot.select("contract_id", "plan_id", "plan_type", "enrollment")
+    return attach_successors(snap, pairs).groupBy("plan_type", "cw_status").agg(
+        F.sum("enrollment").alias("count"))
+
+
 def plan_exit_impact_frame(spark: SparkSession, base: str, year: int = CURR_YEAR) -> DataFrame:
     """Members by plan type and crosswalk status, as a lazy plan (not written)."""
-    snap = _snapshot(spark, base).select("contract_id", "plan_id", "plan_type", "enrollment")
-    joined = attach_successors(snap, _pairs(spark, base, year))
-    return joined.groupBy("plan_type", "cw_status").agg(F.sum("enrollment").alias("count"))
+    return exit_impact(_snapshot(spark, base), _pairs(spark, base, year))
 
 
 def plan_exit_impact(spark: SparkSession, base: str, year: int = CURR_YEAR) -> DataFrame:
@@ -201,7 +206,7 @@ def enrollment_validation(spark: SparkSession, base: str) -> DataFrame:
     classified = df.select(*df.columns, reason.alias("reason"),
                            F.when(reason.isNull(), "clean").otherwise("quarantine")
                            .alias("outcome"))
-    path = table_path(spark, "enrollment_validation", scope=base)
+    path = result_path(spark, "enrollment_validation", base)
     classified.write.mode("overwrite").partitionBy("outcome").parquet(path)
     stored = spark.read.schema(classified.schema).parquet(path)
     return (stored.where(F.col("outcome") == "quarantine")
@@ -210,7 +215,7 @@ def enrollment_validation(spark: SparkSession, base: str) -> DataFrame:
 
 def enrollment_validation_clean(spark: SparkSession, base: str) -> DataFrame:
     """The valid rows written by ``enrollment_validation``."""
-    stored = spark.read.parquet(table_path(spark, "enrollment_validation", scope=base))
+    stored = spark.read.parquet(result_path(spark, "enrollment_validation", base))
     return stored.where(F.col("outcome") == "clean").drop("reason", "outcome")
 
 
