@@ -14,6 +14,8 @@ from benefitlens.functions import json_fields as J
 from benefitlens.operators import enforcement as E
 from benefitlens.operators import extraction as X
 from benefitlens.operators import prompts as P
+from benefitlens.operators.cases import enforcement_cases as link_cases
+from benefitlens.operators.grounding import grounding
 from benefitlens.session import cut_lineage, result_path
 from benefitlens.sources.sinks import write_table
 from benefitlens.sources.tables import ARTICLES, REPLIES, read_table
@@ -138,6 +140,16 @@ def model_call_attempts(spark: SparkSession, base: str) -> DataFrame:
     return E.model_call_attempts(X.parsed_replies(_replies(spark, base)))
 
 
+def extraction_grounding_check(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each record's subjects and dollar amounts are stated in its article."""
+    return grounding(extraction_records_frame(spark, base))
+
+
+def enforcement_cases(spark: SparkSession, base: str) -> DataFrame:
+    """Records that report the same case, linked, so that its money is counted once."""
+    return link_cases(extraction_records_frame(spark, base))
+
+
 def case_status_counts(spark: SparkSession, base: str) -> DataFrame:
     """Successfully extracted records per case status, with subject-type counts."""
     return E.case_status_counts(extraction_records_frame(spark, base))

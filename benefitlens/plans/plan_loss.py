@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benefitlens.functions.states import STATE_NAMES, code_lookup
+from benefitlens.functions.states import REGION_NAMES, code_lookup
 from benefitlens.functions.unicode import without_accents
 from benefitlens.operators.crosswalk import (TERMINATED, attach_successors, crosswalk_pairs,
                                              normalize_crosswalk, pair_columns)
@@ -18,9 +18,6 @@ from benefitlens.operators.landscape import DEDUCTIBLE, sentinel_for
 from benefitlens.operators.snapshots import latest_snapshot, year_slice
 from benefitlens.sources.tables import CROSSWALK, ENROLLMENT, LANDSCAPE, read_table
 
-#: The landscape lists these territories under their names, next to the states.
-REGION_NAMES = STATE_NAMES | {"PR": "Puerto Rico", "GU": "Guam", "VI": "Virgin Islands"}
-
 
 def stranded_members(snapshot: DataFrame, crosswalk: DataFrame, landscape: DataFrame,
                      year: int) -> DataFrame:
