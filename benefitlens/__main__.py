@@ -19,9 +19,10 @@ import importlib
 import inspect
 import sys
 
-from benefitlens.plans import catalog, extraction, model_runs, plan_loss, transitions, upserts
+from benefitlens.plans import (catalog, extraction, markets, model_runs, plan_loss, release, transitions,
+                               upserts)
 
-MODULES = (transitions, plan_loss, extraction, catalog, upserts, model_runs)
+MODULES = (transitions, plan_loss, markets, extraction, catalog, upserts, model_runs, release)
 
 
 def jobs() -> dict:

@@ -11,26 +11,26 @@ from benefitlens.session import cut_lineage
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
-    """item and leader (the smallest item that links lead to) for all items of ``links`` (a, b).
+    """item and leader (the smallest item that links lead to) for all items that ``links`` (a, b) connect.
 
-    Each round, every item takes the smallest leader among its neighbours and then that leader's own one,
-    so long chains shrink fast.
+    Links are redrawn until each item is linked with its leader only. In turn, items pass their larger
+    and their smaller neighbours on to their smallest one, which halves long chains again and again.
     """
-    links = links.where("a <> b")
-    both = cut_lineage(links.select("a", "b").union(links.select("b", "a")).distinct())
-    leaders = cut_lineage(both.groupBy(F.col("a").alias("item")).agg(
-        F.least(F.min("b"), F.col("item")).alias("leader")))
+    def redrawn(held: DataFrame) -> DataFrame:
+        smallest = held.groupBy("a").agg(F.least("a", F.min("b")).alias("leader"))
+        return held.join(smallest, "a")
+
+    now = cut_lineage(links.where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while True:
-        around = both.join(leaders.withColumnRenamed("item", "b"), "b").groupBy(
-            F.col("a").alias("item")).agg(F.min("leader").alias("near"))
-        taken = leaders.join(around, "item").select(
-            "item", F.col("leader").alias("old"), F.least("leader", "near").alias("leader"))
-        further = leaders.select(F.col("item").alias("leader"), F.col("leader").alias("next"))
-        moved = cut_lineage(taken.join(further, "leader").select(
-            "item", "old", F.least("leader", "next").alias("leader")))
-        leaders = moved.select("item", "leader")
-        if moved.where("leader <> old").isEmpty():
-            return leaders
+        up = redrawn(now.union(now.select("b", "a"))).where("b > a").select(
+            F.col("b").alias("a"), F.col("leader").alias("b")).distinct()
+        down = redrawn(up).select(F.explode(F.array("a", "b")).alias("a"), F.col("leader").alias("b"))
+        after = cut_lineage(down.where("a <> b").distinct())
+        if after.exceptAll(now).isEmpty() and now.exceptAll(after).isEmpty():
+            leaders = now.select(F.col("b").alias("a"), "b").distinct()
+            return now.union(leaders).toDF("item", "leader")
+        now = after
 
 
 def _state_key(state: Column | str) -> Column:

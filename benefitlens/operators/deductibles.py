@@ -29,12 +29,19 @@ SUMMARY_COLUMNS = ("avg_dd_diff_max", "avg_dd_diff_min", "sum_wt_dd_diff_max",
                    "sum_wt_dd_diff_min", "members", "matched_members")
 
 
+def _place(state: str | Column, county: str | Column) -> Column:
+    """A region as one string, which maps find much faster than a struct."""
+    return F.concat(state, F.lit("\n"), county)
+
+
 def _by_plan(offers: DataFrame, amount: str) -> DataFrame:
-    """One row per plan with all its offers (state, county, value), repeated ones included."""
-    return (offers.where("contract_id is not null and plan_id is not null")
-            .groupBy("contract_id", "plan_id")
-            .agg(F.collect_list(F.struct("state", "county", F.col(amount).alias("value")))
-                 .alias("offers")))
+    """One row per plan with a map from each region to the plan's offers there, repeated ones included."""
+    here = (offers.where("contract_id is not null and plan_id is not null and state is not null "
+                         "and county is not null")
+            .groupBy("contract_id", "plan_id", _place("state", "county").alias("place"))
+            .agg(F.collect_list(F.struct(F.col(amount).alias("value"))).alias("found")))
+    return here.groupBy("contract_id", "plan_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("place", "found"))).alias("offers"))
 
 
 def plan_profiles(pairs: DataFrame, curr: DataFrame, nxt: DataFrame,
@@ -61,10 +68,10 @@ def _values_at(offers: str | Column, sentinel: str) -> Column:
     A county value comes before a state-wide one. A lookup without any match counts as one NULL.
     """
     def matches(county: Column) -> Column:
-        here = F.filter(offers, lambda o: (o.state == F.col("state")) & (o.county == county))
-        found = F.transform(here, lambda o: o.value)
-        return F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(None)))
+        found = F.try_element_at(offers, _place("state", county))["value"]
+        return F.coalesce(found, F.array(F.lit(None)))
 
+    offers = F.col(offers) if isinstance(offers, str) else offers
     wide = matches(F.lit(sentinel))
     return F.flatten(F.transform(matches(F.col("county")),
                                  lambda x: F.transform(wide, lambda y: F.coalesce(x, y))))
