@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from benefitlens.operators import extraction as X
 from benefitlens.operators.snapshots import ENROLLMENT_KEY, ENROLLMENT_ORDER
-from benefitlens.streaming.merge import append_batch, current_rows
+from benefitlens.streaming.merge import append_batch, compact, current_rows
 
 
 def run_file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, checkpoint: str,
@@ -72,14 +72,18 @@ def enrollment_monthly_totals_stream(spark: SparkSession, source_dir: str, schem
                                                    max_files_per_trigger))
 
 
+def article_rule():
+    """Key of a crawled page, and which of its fetches counts: the earliest, then the least id."""
+    return ["page_url"], [F.col("fetched_at").asc_nulls_last(), F.col("article_id").asc_nulls_last()]
+
+
 def article_dedup_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
                          target: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """One row per page as crawled articles stream in: the earliest fetch, then the least id."""
     run_file_stream(spark, source_dir, schema, checkpoint,
                     lambda b, _id: append_batch(b, target), max_files_per_trigger)
-    order = [F.col("fetched_at").asc_nulls_last(), F.col("article_id").asc_nulls_last()]
-    return current_rows(spark, target, schema, ["page_url"], order).select(*schema.fieldNames())
+    return current_rows(spark, target, schema, *article_rule()).select(*schema.fieldNames())
 
 
 def append_replies(batch: DataFrame, target: str) -> None:
@@ -90,11 +94,16 @@ def append_replies(batch: DataFrame, target: str) -> None:
 def current_records(spark: SparkSession, target: str, reply_schema: T.StructType,
                     articles: DataFrame) -> DataFrame:
     """Every article with the best of the candidate records in ``target``."""
-    schema = X.reply_candidates(spark.createDataFrame([], reply_schema)).schema
+    schema = candidate_schema(spark, reply_schema)
     return X.records_view(articles, current_rows(spark, target, schema, ["article_id"],
                                                  X.candidate_order()))
 
 
+def candidate_schema(spark: SparkSession, reply_schema: T.StructType) -> T.StructType:
+    """Columns of the table of candidate records that ``append_replies`` fills."""
+    return X.reply_candidates(spark.createDataFrame([], reply_schema)).schema
+
+
 def extraction_records_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
                               articles: DataFrame, target: str, checkpoint: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
@@ -102,3 +111,26 @@ def extraction_records_stream(spark: SparkSession, source_dir: str, schema: T.St
     run_file_stream(spark, source_dir, schema, checkpoint,
                     lambda b, _id: append_replies(b, target), max_files_per_trigger)
     return current_records(spark, target, schema, articles)
+
+
+def compact_enrollment(spark: SparkSession, target: str, schema: T.StructType) -> tuple[int, int, int, int]:
+    """Compact a table of enrollment loads; see ``merge.compact`` for what it returns."""
+    return compact(spark, target, schema, ENROLLMENT_KEY, enrollment_ordering(schema.fieldNames()))
+
+
+def compact_records(spark: SparkSession, target: str, reply_schema: T.StructType,
+                    articles: DataFrame) -> tuple[int, int, int, int]:
+    """Compact a table of candidate records to one row for each of ``articles``.
+
+    Articles without a reply get an empty row, which any reply replaces; records of
+    articles that no longer exist go.
+    """
+    schema = candidate_schema(spark, reply_schema)
+    return compact(spark, target, schema, ["article_id"], X.candidate_order(),
+                   lambda rows: articles.select("article_id").join(rows, "article_id", "left")
+                   .select(*schema.fieldNames()))
+
+
+def compact_articles(spark: SparkSession, target: str, schema: T.StructType) -> tuple[int, int, int, int]:
+    """Compact a table of crawled pages."""
+    return compact(spark, target, schema, *article_rule())

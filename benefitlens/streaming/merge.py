@@ -4,11 +4,15 @@ A table kept this way is a folder to which every batch only adds files; nothing
 rewritten or deleted, so a stop at any point loses no row. Reading it keeps one row per key by a
 fixed order. That makes a batch that was appended twice, in part, or late change nothing:
 the result is the rule applied to all rows that ever arrived.
+
+Each batch has a folder of its own in the table. Compaction adds one more folder with the current rows,
+then lists the others as superseded, so readers find the same rows at any moment.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from benefitlens.operators.snapshots import keep_first
+from benefitlens.sources.runs import delete_folder
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -25,9 +30,31 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> Data
         return None
 
 
+#: Folders that this process has written, and may delete.
+_written: set[str] = set()
+
+
 def append_batch(batch: DataFrame, target: str) -> None:
     """Add the rows of ``batch`` to the table at ``target``, without a shuffle."""
-    batch.write.mode("append").parquet(target)
+    folder = f"{target.rstrip('/')}/{uuid.uuid4().hex}"
+    _written.add(folder)
+    batch.write.parquet(folder)
+
+
+def _folders(spark: SparkSession, target: str) -> list[str]:
+    """Folders of the table at ``target`` that no compaction has superseded."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(target)
+    files = where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not files.exists(where):
+        return []
+    names = {f.getPath().getName() for f in files.listStatus(where) if f.isDirectory()}
+    replaced = read_if_exists(spark, _superseded(target), T.StructType([T.StructField("folder", T.StringType())]))
+    names -= set() if replaced is None else {r[0] for r in replaced.collect()}
+    return [f"{target.rstrip('/')}/{n}" for n in sorted(names) if not n.startswith(("_", "."))]
+
+
+def _superseded(target: str) -> str:
+    return target.rstrip("/") + "__superseded"
 
 
 def current_rows(spark: SparkSession, target: str, schema: T.StructType,
@@ -36,10 +63,48 @@ def current_rows(spark: SparkSession, target: str, schema: T.StructType,
 
     A table without any batch yet has no rows.
     """
-    appended = read_if_exists(spark, target, schema)
-    if appended is None:
+    folders = _folders(spark, target)
+    if not folders:
         return spark.createDataFrame([], schema)
-    return keep_first(appended, key_cols, ordering)
+    return keep_first(spark.read.schema(schema).parquet(*folders), key_cols, ordering)
+
+
+def compact(spark: SparkSession, target: str, schema: T.StructType, key_cols: Sequence[str],
+            ordering: Sequence[Column],
+            finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> tuple[int, int, int, int]:
+    """Replace all row versions in the table at ``target`` by its current rows, in few files.
+
+    ``finish`` may still change these rows, as long as readers get the same result from them.
+
+    Returns rows before and after, then files before and after. Current rows are added first; only then are the
+    old folders listed as superseded, so a stop in between changes no result, and neither does a batch
+    that arrives meanwhile. Old folders that this process has written are deleted. Those of
+    earlier runs are no longer read, and ``superseded_folders`` names them for a clean-up.
+    """
+    def size(folders: list[str]) -> tuple[int, int]:
+        stored = spark.read.schema(schema).parquet(*folders)
+        return stored.count(), len(stored.inputFiles())
+
+    old = _folders(spark, target)
+    if not old:
+        return 0, 0, 0, 0
+    rows, files = size(old)
+    append_batch(finish(current_rows(spark, target, schema, key_cols, ordering)), target)
+    spark.createDataFrame([(f.rsplit("/", 1)[1],) for f in old], "folder string").coalesce(1).write.mode(
+        "append").parquet(_superseded(target))
+    for folder in _written.intersection(old):
+        delete_folder(spark, folder)
+        _written.discard(folder)
+    rows_after, files_after = size(_folders(spark, target))
+    return rows, rows_after, files, files_after
+
+
+def superseded_folders(spark: SparkSession, target: str) -> list[str]:
+    """Folders in the table at ``target`` that compaction has replaced and nothing reads any more."""
+    kept, where = set(_folders(spark, target)), spark._jvm.org.apache.hadoop.fs.Path(target)
+    files = where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    every = {f"{target.rstrip('/')}/{f.getPath().getName()}" for f in files.listStatus(where) if f.isDirectory()}
+    return sorted(every - kept)
 
 
 def period_batches(df: DataFrame, time_col: str, unit: str = "month"
