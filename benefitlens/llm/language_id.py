@@ -17,17 +17,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from benefitlens.llm import text_arrays as T
 from benefitlens.sources.tables import read_table
 
 UNKNOWN = "und"
-#: Bounds of the training sample: texts of each language, characters of each text.
+#: Texts of each language to learn from, and the pieces taken from all over each of them.
 TEXTS_PER_LANGUAGE = 60
-CHARS_PER_TEXT = 400
-#: Symbols that automata tell apart: no letter, the commonest letters, any other letter.
+PIECES, PIECE_LENGTH = 5, 80
+#: Symbols of each language: no letter, its commonest letters, any other letter.
 N_SYMBOLS = 64
 PIECE_CHARS = 512
 
@@ -77,6 +77,7 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
 class LanguageModel:
     """Automata of all languages in one table.
 
+    Each language has symbols of its own, one row of ``symbols`` for each.
     ``steps`` holds, for each state and symbol, twice the row of the next state, plus 1
     if the match breaks there and a new phrase begins.
     """
@@ -91,7 +92,7 @@ class LanguageModel:
         points, offsets = T.code_points(texts)
         lengths = np.diff(offsets)
         lettered = T.segment_sums(_is_letter(points), offsets) > 0
-        codes = self.symbols[np.minimum(points, 65535)].astype(np.int32)
+        codes = self.symbols[:, np.minimum(points, 65535)]
 
         pieces = -(-lengths // PIECE_CHARS)
         doc = np.repeat(np.arange(len(lengths)), pieces)
@@ -105,7 +106,7 @@ class LanguageModel:
         phrases = np.ones(state.shape, np.int32)
         for step in range(int(sizes[0]) if len(sizes) else 0):
             n = int(np.searchsorted(-sizes, -step, "left"))
-            state = self.steps[(state[:, :n] >> 1) + codes[starts[:n] + step]]
+            state = self.steps[(state[:, :n] >> 1) + codes[:, starts[:n] + step]]
             phrases[:, :n] += state & 1
         counts = np.stack([np.bincount(doc, row, minlength=len(lengths)) for row in phrases])
         return counts / np.maximum(lengths, 1), lettered
@@ -127,18 +128,19 @@ def fit(samples: dict[str, list[str]]) -> LanguageModel:
     """Build the automata from texts by language."""
     languages = sorted(samples)
     joined = {name: "\n".join(samples[name]).lower() for name in languages}
-    common = Counter(c for text in joined.values() for c in text if c.isalpha() and ord(c) < 65536)
-    symbols = np.where(_LETTERS, N_SYMBOLS - 1, 0).astype(np.uint8)
-    for i, (letter, _) in enumerate(common.most_common(N_SYMBOLS - 2), 1):
-        symbols[ord(letter)] = i
-        upper = letter.upper()
-        if len(upper) == 1 and ord(upper) < 65536:
-            symbols[ord(upper)] = i
+    symbols = np.tile(np.where(_LETTERS, N_SYMBOLS - 1, 0).astype(np.uint8), (len(languages), 1))
+    for own, name in zip(symbols, languages, strict=True):
+        common = Counter(c for c in joined[name] if c.isalpha() and ord(c) < 65536)
+        for i, (letter, _) in enumerate(common.most_common(N_SYMBOLS - 2), 1):
+            own[ord(letter)] = i
+            upper = letter.upper()
+            if len(upper) == 1 and ord(upper) < 65536:
+                own[ord(upper)] = i
 
     tables, roots, base = [], [], 0
-    for name in languages:
+    for own, name in zip(symbols, languages, strict=True):
         points = np.frombuffer(joined[name].encode("utf-32-le"), np.uint32)
-        follow = suffix_automaton(symbols[np.minimum(points, 65535)].tolist())
+        follow = suffix_automaton(own[np.minimum(points, 65535)].tolist())
         restart = np.full(N_SYMBOLS, base * N_SYMBOLS * 2 + 1, np.int64)
         for symbol, to in follow[0].items():
             restart[symbol] = (base + to) * N_SYMBOLS * 2 + 1
@@ -154,17 +156,26 @@ def fit(samples: dict[str, list[str]]) -> LanguageModel:
     return LanguageModel(languages, symbols, steps, np.array(roots, kind))
 
 
+def pieces_of(text: str, pieces: int = PIECES, length: int = PIECE_LENGTH) -> Column:
+    """Evenly spread pieces from the first to the last character of a text; a short one whole."""
+    size = F.length(text)
+    starts = F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)),
+                         lambda i: (1 + F.floor(i * (size - length) / (pieces - 1))).cast("int"))
+    spread = F.array_join(F.transform(starts, lambda at: F.substring(text, at, F.lit(length))), "\n")
+    return F.when(size > pieces * length, spread).otherwise(F.col(text))
+
+
 def train(documents: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Learn from a bounded sample of documents (doc_id, text, lang), chosen by a hash of the id.
 
-    Rows without text or lang teach nothing. The model grows with the number of languages.
+    Rows without lang or any letter teach nothing. The model grows with the number of languages.
     """
-    marked = documents.where("lang is not null")
+    marked = documents.where("lang is not null and text rlike '\\\\p{L}'")
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (marked.select("doc_id", "lang").withColumn("_n", F.row_number().over(first))
               .where(F.col("_n") <= texts_per_language).drop("_n").distinct())
     # The choice has at most texts_per_language rows for each language.
-    rows = marked.select("doc_id", "lang", F.substring("text", 1, CHARS_PER_TEXT).alias("text")).join(
+    rows = marked.select("doc_id", "lang", pieces_of("text").alias("text")).join(
         F.broadcast(chosen), ["doc_id", "lang"]).where("text is not null").collect()
     samples: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r["lang"], r["doc_id"], r["text"])):

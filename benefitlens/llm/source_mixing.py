@@ -4,7 +4,9 @@ Every source gets a target number of words. Within a source each document is
 expected target / source size times. The expected copies are summed in order, one
 random offset is added, and a document is emitted once for each whole number that
 its stretch of the sum crosses. Documents are ordered by size first, so the
-copies spread evenly over short and long ones and their words meet the target.
+copies spread evenly over short and long ones and their words meet the target. One long document
+can still count for much in a small source, so each source takes that of a few
+random offsets whose words come nearest.
 
 The running sum needs no ordered pass over a whole source: rows are sorted over all
 partitions, and only the row count of each partition and source is summed.
@@ -14,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from benefitlens.llm.storage import store
@@ -22,6 +24,7 @@ from benefitlens.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
+OFFSETS = 32
 N_WORDS = r"cast(coalesce(regexp_count(text, '[^\\x20\\x09-\\x0D]+'), 0) as long)"
 
 
@@ -83,13 +86,22 @@ def copies_to_take(documents: DataFrame, weights: Sequence[float] = WEIGHTS,
         F.col("_source"), "_part", "_first", "_before", "source_size", "target")
 
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    offset = F.pmod(F.xxhash64(F.col("source"), F.lit(seed)), F.lit(999_983)) / 1_000_000
     rank = F.col("_place") - F.col("_first") + F.col("_before")
     same = (F.shiftright("_place", 33) == F.col("_part")) & F.col("source").eqNullSafe(
         F.col("_source"))
-    return (placed.join(F.broadcast(parts), same)
-            .withColumn("copies", F.floor((rank + 1) * rate + offset)
-                        - F.floor(rank * rate + offset))
+    ranked = placed.join(F.broadcast(parts), same)
+
+    def copies(offset: Column) -> Column:
+        return F.floor((rank + 1) * rate + offset) - F.floor(rank * rate + offset)
+
+    start = F.pmod(F.xxhash64(F.col("source"), F.lit(seed)), F.lit(999_983)) / 1_000_000
+    offsets = [F.pmod(start + i / OFFSETS, F.lit(1.0)) for i in range(OFFSETS)]
+    missed = [F.struct(F.abs(F.sum(copies(o) * F.col("size")) - F.first("target")).alias("by"),
+                       F.first(o).alias("offset")) for o in offsets]
+    # One row for each source, like the list of targets.
+    best = ranked.groupBy(F.col("source").alias("_of")).agg(F.least(*missed)["offset"].alias("_offset"))
+    return (ranked.join(F.broadcast(best), F.col("source").eqNullSafe(F.col("_of")))
+            .withColumn("copies", copies(F.col("_offset")))
             .select(*sized.columns, "source_size", "target", "copies"))
 
 
@@ -110,5 +122,5 @@ def source_mix_table(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents").select(
         "doc_id", "source", F.expr(N_WORDS).alias("size"))
     return copies_to_take(docs).select(
-        "doc_id", "source", "size", "source_size", "target", "copies",
-        (F.col("copies") * F.col("size")).alias("taken"))
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
+        "source", "copies")

@@ -21,9 +21,8 @@ from benefitlens.sources.tables import read_table
 
 SIZES = (4, 5, 6)
 FEATURE_BITS = 20
-#: Largest number of training texts of each class, and characters of each that are learnt from.
+#: Largest number of training texts of each class; they are learnt from whole.
 TEXTS_PER_CLASS = 1200
-TRAINING_CHARS = 10_000
 THRESHOLD = 0.3
 
 
@@ -152,7 +151,7 @@ def train(documents: DataFrame, labels: DataFrame,
             F.xxhash64("doc_id"), "doc_id").limit(texts_per_class)
         chosen = part if chosen is None else chosen.union(part)
     # The choice has at most 2 * texts_per_class rows.
-    rows = documents.select("doc_id", F.substring("text", 1, TRAINING_CHARS).alias("text")).join(
+    rows = documents.select("doc_id", "text").join(
         F.broadcast(chosen), "doc_id").where("text is not null").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["toxic"], r["text"]))
     return fit([r["text"] for r in rows], [r["toxic"] for r in rows],

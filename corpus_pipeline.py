@@ -7,6 +7,9 @@ of the documents they get.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,24 @@ from benefitlens.llm.storage import store
 from benefitlens.sources.tables import read_table
 
 
+#: Columns that stages read or set. Any others only travel along.
+OWN_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """Let other columns pass ``stage`` under neutral names, so that no name clashes with its own."""
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        others = {c: f"other_column_{i}" for i, c in enumerate(docs.columns) if c not in OWN_COLUMNS}
+        done = stage(spark, docs.withColumnsRenamed(others), sf_dir)
+        return done.withColumnsRenamed({new: old for old, new in others.items()}).select(*docs.columns)
+
+    return run
+
+
+@keeps_columns
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the language found in the text; texts without any letter go."""
     found = language_id.identify(docs, language_id.train(docs), keep=tuple(docs.columns))
@@ -28,11 +49,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
             .withColumn("lang", F.col("lang_pred")).select(*docs.columns))
 
 
+@keeps_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     return jaccard_join.one_of_each_group(docs)
 
 
+@keeps_columns
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that stand more than once out of the texts; every document stays."""
     return (repeated_passages.without_repeats(docs)
@@ -40,6 +63,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
             .select(*docs.columns))
 
 
+@keeps_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents of each source as often as its target weight asks for."""
     return source_mixing.mixed_documents(docs)
