@@ -92,7 +92,8 @@ class LanguageModel:
         points, offsets = T.code_points(texts)
         lengths = np.diff(offsets)
         lettered = T.segment_sums(_is_letter(points), offsets) > 0
-        codes = self.symbols[:, np.minimum(points, 65535)]
+        # One row for each character, so that all languages' symbols of it are read at once.
+        codes = np.ascontiguousarray(self.symbols.T)[np.minimum(points, 65535)]
 
         pieces = -(-lengths // PIECE_CHARS)
         doc = np.repeat(np.arange(len(lengths)), pieces)
@@ -102,13 +103,13 @@ class LanguageModel:
         order = np.argsort(-sizes, kind="stable")
         doc, starts, sizes = doc[order], starts[order], sizes[order]
 
-        state = np.repeat(self.roots[:, None], len(doc), axis=1)
+        state = np.repeat(self.roots[None], len(doc), axis=0)
         phrases = np.ones(state.shape, np.int32)
         for step in range(int(sizes[0]) if len(sizes) else 0):
             n = int(np.searchsorted(-sizes, -step, "left"))
-            state = self.steps[(state[:, :n] >> 1) + codes[:, starts[:n] + step]]
-            phrases[:, :n] += state & 1
-        counts = np.stack([np.bincount(doc, row, minlength=len(lengths)) for row in phrases])
+            state = self.steps[(state[:n] >> 1) + codes[starts[:n] + step]]
+            phrases[:n] += state & 1
+        counts = np.stack([np.bincount(doc, row, minlength=len(lengths)) for row in phrases.T])
         return counts / np.maximum(lengths, 1), lettered
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
