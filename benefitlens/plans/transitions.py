@@ -28,7 +28,7 @@ from benefitlens.operators.landscape import (county_bounds, county_offers,
                                              sentinel_for, state_bounds, statewide_offers)
 from benefitlens.operators.snapshots import (latest_enrollment_versions, latest_snapshot,
                                              year_slice)
-from benefitlens.session import result_path, table_path
+from benefitlens.session import result_path
 from benefitlens.sources.sinks import write_table
 from benefitlens.sources.tables import (CROSSWALK, ENROLLMENT, LANDSCAPE, REQUIRED_COLUMNS,
                                         read_table, require_columns)
@@ -194,29 +194,29 @@ def organization_market_share(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- enrollment table
 
-def enrollment_validation(spark: SparkSession, base: str) -> DataFrame:
-    """Rows failing the key-format rules, with the first failing rule as reason.
+def classified_enrollment(spark: SparkSession, base: str) -> DataFrame:
+    """Every enrollment row with its outcome, clean or quarantine, and the first failing rule as reason.
 
-    One classified pass over the input is written once, partitioned by
-    outcome: ``outcome=clean`` holds the valid rows, ``outcome=quarantine``
-    the failures with their reason. Returns the quarantine.
+    One pass over the input is written, partitioned by outcome, to a new folder for each run.
     """
     df = _enrollment(spark, base)
     reason = enr.validation_reason()
     classified = df.select(*df.columns, reason.alias("reason"),
                            F.when(reason.isNull(), "clean").otherwise("quarantine")
                            .alias("outcome"))
-    path = result_path(spark, "enrollment_validation", base)
-    classified.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    stored = spark.read.schema(classified.schema).parquet(path)
-    return (stored.where(F.col("outcome") == "quarantine")
+    return write_table(classified, result_path(spark, "enrollment_validation", base),
+                       partition_by=["outcome"])
+
+
+def enrollment_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Rows failing the key-format rules, with the first failing rule as reason."""
+    return (classified_enrollment(spark, base).where(F.col("outcome") == "quarantine")
             .select("contract_id", "plan_id", "state", "county", "file_date", "reason"))
 
 
 def enrollment_validation_clean(spark: SparkSession, base: str) -> DataFrame:
-    """The valid rows written by ``enrollment_validation``."""
-    stored = spark.read.parquet(result_path(spark, "enrollment_validation", base))
-    return stored.where(F.col("outcome") == "clean").drop("reason", "outcome")
+    """The rows that keep all key-format rules."""
+    return classified_enrollment(spark, base).where(F.col("outcome") == "clean").drop("reason", "outcome")
 
 
 def enrollment_monthly_trend(spark: SparkSession, base: str) -> DataFrame:
