@@ -16,6 +16,7 @@ from benefitlens.operators import extraction as X
 from benefitlens.operators import prompts as P
 from benefitlens.operators.cases import enforcement_cases as link_cases
 from benefitlens.operators.grounding import grounding
+from benefitlens.operators.status_prediction import predict_status
 from benefitlens.session import cut_lineage, result_path
 from benefitlens.sources.sinks import write_table
 from benefitlens.sources.tables import ARTICLES, REPLIES, read_table
@@ -150,6 +151,12 @@ def enforcement_cases(spark: SparkSession, base: str) -> DataFrame:
     return link_cases(extraction_records_frame(spark, base))
 
 
+def case_status_from_text(spark: SparkSession, base: str) -> DataFrame:
+    """Each article's case status as its text suggests it, beside the extracted one."""
+    finished = extraction_records_frame(spark, base).where("error is null")
+    return predict_status(_articles(spark, base), finished.select("article_id", "case_status"))
+
+
 def case_status_counts(spark: SparkSession, base: str) -> DataFrame:
     """Successfully extracted records per case status, with subject-type counts."""
     return E.case_status_counts(extraction_records_frame(spark, base))
