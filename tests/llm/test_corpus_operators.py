@@ -111,6 +111,29 @@ def test_near_passages_with_one_word_changed_anywhere():
             assert len(found) == 1 and found[0][4] >= 0.8, (size, place)
 
 
+def test_compact_windows_match_a_plain_search():
+    """Also where shingles repeat, and for texts too short for a passage."""
+    rng = random.Random(11)
+    texts = [_words(rng, n) for n in (300, 0, 49, 50, 120)] + [rng.choices("abc", k=200)]
+    hashes, bounds = near_passages.shingles(pa.array([" ".join(t) for t in texts]))
+    doc, keys, function, place, start, end = near_passages.compact_windows(hashes, bounds)
+    size = near_passages.PASSAGE_SHINGLES
+    spans = {f: {} for f in range(near_passages.FUNCTIONS)}
+    for d, k, f, *window in zip(doc, keys, function, place, start, end, strict=True):
+        spans[f][d, window[0]] = (k, *window)
+    for f, windows in spans.items():
+        value = near_passages.T.mix(hashes + np.uint64((f + 1) * 0x9E3779B97F4A7C15 % 2**64))
+        want = {}
+        for d, (low, high) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+            v = value[low:high].tolist()
+            for c in range(len(v)):
+                left = next((i + 1 for i in range(c - 1, -1, -1) if v[i] <= v[c]), 0)
+                right = next((i for i in range(c + 1, len(v)) if v[i] < v[c]), len(v))
+                if right - left >= size:
+                    want[d, c] = (v[c], c, left, right)
+        assert windows == want
+
+
 def test_near_passages_in_another_order_or_apart():
     rng = random.Random(6)
     p, q, between = _words(rng, 60), _words(rng, 60), _words(rng, 300)
