@@ -125,12 +125,14 @@ def test_compact_windows_match_a_plain_search():
         value = near_passages.T.mix(hashes + np.uint64((f + 1) * 0x9E3779B97F4A7C15 % 2**64))
         want = {}
         for d, (low, high) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-            v = value[low:high].tolist()
+            v, last = value[low:high].tolist(), None
             for c in range(len(v)):
                 left = next((i + 1 for i in range(c - 1, -1, -1) if v[i] <= v[c]), 0)
                 right = next((i for i in range(c + 1, len(v)) if v[i] < v[c]), len(v))
                 if right - left >= size:
-                    want[d, c] = (v[c], c, left, right)
+                    if last != v[c]:
+                        want[d, c] = (v[c], c, left, right)
+                    last = v[c]
         assert windows == want
 
 
