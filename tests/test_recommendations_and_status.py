@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+from benefitlens.operators import recommendations
 from benefitlens.operators.recommendations import dictionary_words, recommend
 from benefitlens.operators.status_prediction import predict_status
 from benefitlens.sources.xml_dictionary import parse_dictionaries
@@ -51,6 +52,22 @@ def test_recommendations_match_all_pairs(spark):
     assert {(r.profile_id, r["rank"]): (r.doc_id, r.score) for r in found} == want
 
 
+def test_requests_and_dictionaries_in_several_chunks(spark, monkeypatch):
+    """Profiles that differ only in words that no dictionary holds make one request."""
+    terms = spark.createDataFrame([(i, w, 1 + i % 3) for i in range(30) for w in ("a", "b", f"w{i % 7}")],
+                                  "doc_id long, word string, tf long")
+    profiles = spark.createDataFrame([(i, "a", f"w{i % 9}", f"unheard{i}") for i in range(90)], PROFILE)
+    whole = recommend(profiles, terms).collect()
+    monkeypatch.setattr(recommendations, "REQUESTS", 3)
+    monkeypatch.setattr(recommendations, "DICTIONARIES", 8)
+    monkeypatch.setattr(recommendations, "AT_ONCE", 2)
+    stored, cut = [], recommendations.cut_lineage
+    monkeypatch.setattr(recommendations, "cut_lineage", lambda df: stored.append(cut(df)) or stored[-1])
+    assert sorted(recommend(profiles, terms).collect()) == sorted(whole)
+    assert len(whole) == 270
+    assert [df.count() for df in stored if "request" in df.columns and "wording" not in df.columns] == [8]
+
+
 ARTICLE = "article_id long, page_url string, title string, content string"
 STATUS = "article_id long, case_status string"
 
