@@ -44,14 +44,13 @@ def year_slice(df: DataFrame, year: int, date_col: str = "file_date") -> DataFra
 def keep_first(df: DataFrame, key_cols: Sequence[str], ordering: Sequence[Column]) -> DataFrame:
     """One row per key: the first by ``ordering``; NULL keys group together.
 
-    ``row_number`` over a key window with an ``= 1`` filter is planned with a
-    partial window-group limit before the shuffle, so repeated keys are
-    reduced map-side.
+    Rows are dealt by key before they are sorted. Else each task would first sort all it reads from
+    a file, and well-compressed files hold many times their size in rows.
     """
     from pyspark.sql import Window
 
     w = Window.partitionBy(*key_cols).orderBy(*ordering)
-    return (df.withColumn("__rn", F.row_number().over(w))
+    return (df.repartition(*key_cols).withColumn("__rn", F.row_number().over(w))
               .where(F.col("__rn") == 1).drop("__rn"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from benefitlens.plans import transitions as T
-from benefitlens.operators.snapshots import year_slice
+from benefitlens.operators.snapshots import latest_version, year_slice
 
 
 def test_year_range_reaches_the_scan(spark, sf_dir, capsys):
@@ -64,3 +64,11 @@ def test_validation_splits_the_input_exactly(spark, sf_dir):
     assert quarantine.count() + clean.count() == src.count()
     assert clean.exceptAll(src).count() == 0
     assert quarantine.where(F.col("reason").isNull()).count() == 0
+
+
+def test_rows_are_dealt_by_key_before_they_are_sorted(spark):
+    rows = spark.createDataFrame([(1, 5, "a"), (1, 7, "b"), (None, 2, "c"), (None, 1, "d")], "k int, t int, v string")
+    first = latest_version(rows, ["k"], ["t"])
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("Sort ")
+    assert {r.v for r in first.collect()} == {"b", "c"}
