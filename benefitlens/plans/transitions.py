@@ -197,15 +197,15 @@ def organization_market_share(spark: SparkSession, base: str) -> DataFrame:
 def classified_enrollment(spark: SparkSession, base: str) -> DataFrame:
     """Every enrollment row with its outcome, clean or quarantine, and the first failing rule as reason.
 
-    One pass over the input is written, partitioned by outcome, to a new folder for each run.
+    Written, partitioned by outcome, to a new folder for each run. Each outcome is written by itself,
+    as a writer of several partitions would first sort all rows of a task.
     """
     df = _enrollment(spark, base)
-    reason = enr.validation_reason()
-    classified = df.select(*df.columns, reason.alias("reason"),
-                           F.when(reason.isNull(), "clean").otherwise("quarantine")
-                           .alias("outcome"))
-    return write_table(classified, result_path(spark, "enrollment_validation", base),
-                       partition_by=["outcome"])
+    classified = df.select(*df.columns, enr.validation_reason().alias("reason"))
+    path = result_path(spark, "enrollment_validation", base)
+    write_table(classified.where("reason is null"), f"{path}/outcome=clean")
+    write_table(classified.where("reason is not null"), f"{path}/outcome=quarantine")
+    return spark.read.schema(classified.schema.add("outcome", "string")).parquet(path)
 
 
 def enrollment_validation(spark: SparkSession, base: str) -> DataFrame:

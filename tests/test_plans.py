@@ -72,3 +72,13 @@ def test_rows_are_dealt_by_key_before_they_are_sorted(spark):
     plan = first._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("Exchange") > plan.rindex("Sort ")
     assert {r.v for r in first.collect()} == {"b", "c"}
+
+
+def test_outcomes_are_written_one_by_one(spark, sf_dir, monkeypatch):
+    """A writer of several partitions sorts all rows of a task by partition first."""
+    written, write = [], T.write_table
+    monkeypatch.setattr(T, "write_table", lambda df, path, **how: written.append(how) or write(df, path, **how))
+    classified = T.classified_enrollment(spark, sf_dir)
+    assert written == [{}, {}]
+    assert classified.where("(outcome = 'clean') <> (reason is null)").isEmpty()
+    assert {r.outcome for r in classified.select("outcome").distinct().collect()} == {"clean", "quarantine"}
