@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Any character but those that never change in NFC: all below the combining marks, and common punctuation.
+_MAY_CHANGE = r"[^\x00-\u02FF\u2010-\u205E]"
 
-@F.pandas_udf(T.StringType())
-def _nfc(s: pd.Series) -> pd.Series:
-    return s.map(lambda x: unicodedata.normalize("NFC", x) if isinstance(x, str) else x)
+
+@F.arrow_udf(T.StringType())
+def _nfc(texts: pa.Array) -> pa.Array:
+    # A few texts at a time, as Python strings take several times the room of Arrow's.
+    parts = (texts.slice(i, 100).to_pylist() for i in range(0, len(texts), 100))
+    return pa.concat_arrays([pa.array([], pa.string()), *(
+        pa.array([x and unicodedata.normalize("NFC", x) for x in part], pa.string()) for part in parts)])
 
 
 def without_accents(col: Column | str) -> Column:
@@ -23,8 +29,9 @@ def without_accents(col: Column | str) -> Column:
 
 
 def nfc(col: Column | str) -> Column:
-    """NFC-normalise text (Arrow-batched; NULL stays NULL)."""
-    return _nfc(F.col(col) if isinstance(col, str) else col)
+    """NFC-normalise text; NULL stays NULL. Only texts that may change go through Python."""
+    col = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(_nfc(F.when(F.rlike(col, F.lit(_MAY_CHANGE)), col)), col)
 
 
 def name_parts(col: Column | str, sep: str = "; ") -> Column:

@@ -8,6 +8,7 @@ import unicodedata
 
 import pytest
 
+from benefitlens.functions import unicode
 from benefitlens.functions.states import REGION_NAMES
 from benefitlens.operators import cases, grounding
 from benefitlens.plans import extraction
@@ -112,3 +113,14 @@ def test_cases_link_through_others(spark):
 def test_long_chain_has_one_leader(spark):
     links = spark.range(300).selectExpr("id * 8 % 301 as a", "(id + 1) * 8 % 301 as b")
     assert {(r.item, r.leader) for r in cases.linked_groups(links).collect()} == {(i, 0) for i in range(301)}
+
+
+def test_only_texts_that_may_change_are_normalised_in_python(spark, monkeypatch):
+    sent = []
+    normalise = unicode._nfc
+    monkeypatch.setattr(unicode, "_nfc", lambda c: sent.append(c) or normalise(c))
+    texts = ["plain", "Jos\u00e9 \u2019", "Jose\u0301", "\u212b", "\u1112\u1161", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", unicode.nfc("t").alias("t"))
+    assert [r.t for r in df.sort("i").collect()] == [t and unicodedata.normalize("NFC", t) for t in texts]
+    sizes = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select(sent[0].alias("t"))
+    assert sizes.where("t is not null").count() == 3
