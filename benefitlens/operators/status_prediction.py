@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from benefitlens.operators.recommendations import words
@@ -17,8 +17,8 @@ PRIOR_ARTICLES = 1.0
 
 
 def _by_status(counts: DataFrame, *keys: str) -> DataFrame:
-    """One row per key with a map from status to its number of articles."""
-    return counts.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("case_status", "n"))).alias("n"))
+    """One row per key with its number of articles of each status, in order of the statuses."""
+    return counts.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("case_status", "n"))).alias("n"))
 
 
 def _without(all_articles: Column, own: Column) -> Column:
@@ -55,42 +55,58 @@ def predict_status(articles: DataFrame, statuses: DataFrame) -> DataFrame:
     Where no other page has a status, both are null. ``suspicious`` tells whether a known status differs
     from the predicted one.
     """
-    known = statuses.where(F.col("case_status").rlike(r"(?U)\S"))
+    known = statuses.where(F.col("case_status").rlike(r"(?U)\S")).withColumn(
+        "statuses", F.count("*").over(Window.partitionBy("article_id")))
+    pages = articles.groupBy("page_url").agg(F.count("*").alias("copies")).where("copies > 1")
     text = articles.where(F.concat_ws(" ", "title", "content").rlike(r"(?U)\S")).select(
-        "article_id", "page_url", "title", "content").join(known, "article_id", "left")
+        "article_id", "page_url", "title", "content").join(known, "article_id", "left").join(
+        pages, "page_url", "left")
     in_title = F.transform(words(F.coalesce("title", F.lit(""))), lambda w: F.concat(F.lit("title "), w))
-    terms = cut_lineage(text.select(
+    texts = cut_lineage(text.select(
         "article_id", "page_url", "case_status",
-        F.explode(F.array_distinct(F.concat(
+        F.expr("copies is not null or coalesce(statuses, 1) > 1").alias("shared"),
+        F.array_distinct(F.concat(
             # Every article has the empty word, which stands for the article itself.
-            F.array(F.lit("")), in_title, words(F.coalesce("content", F.lit("")))))).alias("word")))
+            F.array(F.lit("")), in_title, words(F.coalesce("content", F.lit(""))))).alias("words")))
+    terms = texts.withColumn("word", F.explode("words")).drop("words")
 
-    per_page = terms.where("case_status is not null").groupBy("page_url", "word", "case_status").agg(
-        F.count("*").alias("n"))
-    everywhere = _by_status(per_page.groupBy("word", "case_status").agg(F.sum("n").alias("n")), "word")
+    everywhere = _by_status(terms.where("case_status is not null").groupBy("word", "case_status").agg(
+        F.count("*").alias("n")), "word").select("word", F.map_from_entries("n").alias("n"))
     totals = everywhere.where("word = ''").select("n").scalar()
-    own_pages = _by_status(per_page, "page_url", "word").withColumnRenamed("n", "own")
-    own_totals = own_pages.where("word = ''").select("page_url", F.col("own").alias("own_articles"))
 
-    counts = F.struct(_without(F.col("n"), F.col("own")).alias("having"),
-                      _without(F.col("totals"), F.col("own_articles")).alias("articles"))
+    # An article that is alone on its page has only itself to take off.
+    none = F.array().cast("array<struct<case_status:string,n:bigint>>")
+    itself = F.when(F.col("case_status").isNotNull() & F.col("page_url").isNotNull(), F.array(
+        F.struct("case_status", F.lit(1).cast("long").alias("n")))).otherwise(none)
+    alone = terms.where("not shared").select("article_id", "word", itself.alias("own"), itself.alias("own_articles"))
+    shared = terms.where("shared")
+    own_pages = _by_status(shared.where("case_status is not null").groupBy("page_url", "word", "case_status").agg(
+        F.count("*").alias("n")), "page_url", "word").withColumnRenamed("n", "own")
+    own_totals = own_pages.where("word = ''").select("page_url", F.col("own").alias("own_articles"))
+    rows = alone.unionByName(
+        shared.join(own_pages, ["page_url", "word"], "left").join(own_totals, "page_url", "left").select(
+            "article_id", "word", *(F.coalesce(c, none).alias(c) for c in ("own", "own_articles"))))
+
+    # What a word tells depends on what is taken off, which is the same for most articles with the word.
+    same = ["word", "own", "own_articles"]
+    counts = F.struct(_without(F.col("n"), F.map_from_entries("own")).alias("having"),
+                      _without(F.col("totals"), F.map_from_entries("own_articles")).alias("articles"))
     with_share = F.transform(F.array(counts), lambda c: F.struct(
         c["having"].alias("having"), c["articles"].alias("articles"),
         F.try_divide(_sum(c["having"]), _sum(c["articles"])).alias("share")))
     # Exploding the one-element array computes the counts of a word once, not once for each use.
-    rows = (terms.join(own_pages, ["page_url", "word"], "left").join(own_totals, "page_url", "left")
-            .join(everywhere, "word").withColumn("totals", totals)
-            .select("article_id", "word", F.explode(F.filter(
-                with_share, lambda c: (F.col("word") == "") | (_telling(c) >= TELLING))).alias("c")))
+    telling = (rows.select(*same).distinct().join(everywhere, "word").withColumn("totals", totals)
+               .select(*same, F.explode(F.filter(
+                   with_share, lambda c: (F.col("word") == "") | (_telling(c) >= TELLING))).alias("c")))
     having = F.coalesce(F.col("c.having")[F.col("status")], F.lit(0.0))
     lift = F.log((having + PRIOR_ARTICLES * F.col("c.share")) / ((F.col("n") + PRIOR_ARTICLES) * F.col("c.share")))
-    scores = (rows.select("article_id", "word", "c", F.explode("c.articles").alias("status", "n"))
-              .where("n > 0").groupBy("article_id", "status")
-              .agg(F.round(F.sum(F.when(F.col("word") == "", F.log("n")).otherwise(lift)), 9).alias("score")))
+    weights = telling.select(*same, "c", F.explode("c.articles").alias("status", "n")).where("n > 0").select(
+        *same, "status", F.when(F.col("word") == "", F.log("n")).otherwise(lift).alias("weight"))
+    scores = rows.join(weights, same).groupBy("article_id", "status").agg(F.round(F.sum("weight"), 9).alias("score"))
     best = scores.groupBy("article_id").agg(
         F.max(F.struct("score", "status")).alias("best"), F.collect_list("score").alias("scores"))
     odds = F.aggregate("scores", F.lit(0.0), lambda total, s: total + F.exp(s - F.col("best.score")))
-    return terms.where("word = ''").select("article_id", "case_status").join(
+    return texts.select("article_id", "case_status").join(
         best.select("article_id", F.col("best.status").alias("predicted_status"),
                     (1 / odds).alias("confidence")), "article_id", "left").withColumn(
         "suspicious", F.col("case_status") != F.col("predicted_status"))

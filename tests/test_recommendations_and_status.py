@@ -7,7 +7,7 @@ import random
 import re
 from collections import Counter
 
-from benefitlens.operators import recommendations
+from benefitlens.operators import recommendations, status_prediction
 from benefitlens.operators.recommendations import dictionary_words, recommend
 from benefitlens.operators.status_prediction import predict_status
 from benefitlens.sources.xml_dictionary import parse_dictionaries
@@ -98,6 +98,21 @@ def test_status_is_learnt_from_other_pages(spark):
     assert all(0 <= r.confidence <= 1 for r in got.values())
 
 
+def test_status_with_and_without_copies_of_a_page(spark, monkeypatch):
+    """Made-up articles. Copies without a status change no prediction; texts are stored once, not once a word."""
+    stored, cut = [], status_prediction.cut_lineage
+    monkeypatch.setattr(status_prediction, "cut_lineage", lambda df: stored.append(cut(df)) or stored[-1])
+    kinds = [("Arrest", "arrested"), ("Exclusion", "barred")]
+    articles = [(i, f"p{i}", "today", f"{kinds[i % 2][1]} in court {i}") for i in range(60)]
+    statuses = [(i, kinds[i % 2][0]) for i in range(60)]
+    alone = _predicted(spark, articles, statuses)
+    copies = [(100 + i, *articles[i][1:]) for i in range(0, 60, 3)]
+    both = _predicted(spark, articles + copies, statuses)
+    assert {i: both[i] for i in alone} == alone
+    assert all(both[c[0]].predicted_status == alone[c[0] - 100].predicted_status for c in copies)
+    assert [df.count() for df in stored] == [60, 80]
+
+
 def test_nothing_to_learn_from(spark):
     got = _predicted(spark, [(1, "p", "a", "b"), (2, "p", "a", "b")], [(1, "Arrest"), (2, None)])
     assert [(r.predicted_status, r.confidence, r.suspicious) for r in got.values()] == [(None, None, None)] * 2
