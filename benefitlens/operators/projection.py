@@ -80,7 +80,8 @@ def market_concentration(now: DataFrame, projected: DataFrame, organisations: Da
         total = F.sum("m")
         return per.groupBy("state", "county").agg(
             total.alias(f"members_{year}"), F.count(F.lit(1)).alias(f"organizations_{year}"),
-            (10_000 * F.sum(F.col("m") * F.col("m")) / (total * total)).alias(f"concentration_{year}"))
+            # Rounded, as the order of summing changes the last digits.
+            F.round(10_000 * F.sum(F.col("m") * F.col("m")) / (total * total), 9).alias(f"concentration_{year}"))
 
     both = held(now, "now").join(held(projected, "next"), ["state", "county"], "full")
     zero = F.lit(0).cast("long")

@@ -101,7 +101,7 @@ shares AS (
   LEFT JOIN organisations USING (contract_id)
   WHERE county IS NOT NULL AND contract_id IS NOT NULL GROUP BY ALL),
 counties AS (
-  SELECT y, state, county, sum(m) AS m, count(*) AS n, 10000 * sum(m * m) / (sum(m) * sum(m)) AS c
+  SELECT y, state, county, sum(m) AS m, count(*) AS n, round(10000 * sum(m * m) / (sum(m) * sum(m)), 9) AS c
   FROM shares GROUP BY ALL)
 SELECT state, county, coalesce(max(m) FILTER (y = 'now'), 0)::BIGINT AS members_now,
   coalesce(max(n) FILTER (y = 'now'), 0) AS organizations_now,
