@@ -41,28 +41,38 @@ def year_slice(df: DataFrame, year: int, date_col: str = "file_date") -> DataFra
     return df.where(in_year(date_col, year))
 
 
-def keep_first(df: DataFrame, key_cols: Sequence[str], ordering: Sequence[Column]) -> DataFrame:
+#: Rows that one task sorts at a time; of enrollment rows these take about 250 MB.
+ROWS_PER_TASK = 1_000_000
+
+
+def keep_first(df: DataFrame, key_cols: Sequence[str], ordering: Sequence[Column],
+               rows: int | None = None) -> DataFrame:
     """One row per key: the first by ``ordering``; NULL keys group together.
 
     Rows are dealt by key before they are sorted. Else each task would first sort all it reads from
-    a file, and well-compressed files hold many times their size in rows.
+    a file, and well-compressed files hold many times their size in rows. Large tables are dealt to
+    more tasks than the session's shuffle partitions, so that the memory of a task doesn't grow with
+    the table. Pass the number of ``rows``, at least roughly, where counting them would be costly.
     """
     from pyspark.sql import Window
 
     w = Window.partitionBy(*key_cols).orderBy(*ordering)
-    return (df.repartition(*key_cols).withColumn("__rn", F.row_number().over(w))
-              .where(F.col("__rn") == 1).drop("__rn"))
+    tasks = -(-(df.count() if rows is None else rows) // ROWS_PER_TASK)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.repartition(tasks, *key_cols) if tasks > usual else df.repartition(*key_cols)
+    return (dealt.withColumn("__rn", F.row_number().over(w))
+            .where(F.col("__rn") == 1).drop("__rn"))
 
 
 def latest_version(df: DataFrame, key_cols: Sequence[str],
-                   order_cols: Sequence[str]) -> DataFrame:
+                   order_cols: Sequence[str], rows: int | None = None) -> DataFrame:
     """One row per key: the greatest by ``order_cols``, then by the remaining
     columns in table order; NULL sorts lowest everywhere.
 
-    NULL keys group together.
+    NULL keys group together. ``rows`` is as in ``keep_first``.
     """
     rest = [c for c in df.columns if c not in key_cols and c not in order_cols]
-    return keep_first(df, key_cols, [F.col(c).desc_nulls_last() for c in list(order_cols) + rest])
+    return keep_first(df, key_cols, [F.col(c).desc_nulls_last() for c in list(order_cols) + rest], rows)
 
 
 # Key and tie-break order of one enrollment snapshot row (file date, plan, place).
@@ -70,6 +80,6 @@ ENROLLMENT_KEY = ("file_date", "contract_id", "plan_id", "state", "county")
 ENROLLMENT_ORDER = ("loaded_at", "enrollment")
 
 
-def latest_enrollment_versions(enrollment: DataFrame) -> DataFrame:
+def latest_enrollment_versions(enrollment: DataFrame, rows: int | None = None) -> DataFrame:
     """Per snapshot key keep the newest load; reloads and exact repeats collapse."""
-    return latest_version(enrollment, ENROLLMENT_KEY, ENROLLMENT_ORDER)
+    return latest_version(enrollment, ENROLLMENT_KEY, ENROLLMENT_ORDER, rows)

@@ -35,7 +35,7 @@ def _latest_members(spark: SparkSession, base: str) -> DataFrame:
     """The repaired newest snapshot, as a lazy plan. A repair only looks at rows of the same month."""
     latest = latest_snapshot(read_table(spark, base, ENROLLMENT), "file_date")
     rows = repaired_rows(latest, read_table(spark, base, LANDSCAPE)).drop("old")
-    return latest_enrollment_versions(rows)
+    return latest_enrollment_versions(rows, latest.count())
 
 
 def _projection(spark: SparkSession, base: str, members: DataFrame, year: int) -> DataFrame:

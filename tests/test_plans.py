@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from benefitlens.operators import snapshots
 from benefitlens.plans import transitions as T
 from benefitlens.operators.snapshots import latest_version, year_slice
 
@@ -74,6 +75,15 @@ def test_rows_are_dealt_by_key_before_they_are_sorted(spark):
     assert {r.v for r in first.collect()} == {"b", "c"}
 
 
+def test_large_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(snapshots, "ROWS_PER_TASK", 100)
+    rows = spark.range(4000).selectExpr("id % 2000 as k", "id as t")
+    first = latest_version(rows, ["k"], ["t"])
+    sizes = first.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) <= 100
+    assert sorted(r.t for r in first.collect()) == list(range(2000, 4000))
+
+
 def test_outcomes_are_written_one_by_one(spark, sf_dir, monkeypatch):
     """A writer of several partitions sorts all rows of a task by partition first."""
     written, write = [], T.write_table
