@@ -89,7 +89,9 @@ def compact(spark: SparkSession, target: str, schema: T.StructType, key_cols: Se
     if not old:
         return 0, 0, 0, 0
     rows, files = size(old)
-    append_batch(finish(current_rows(spark, target, schema, key_cols, ordering)), target)
+    current = finish(current_rows(spark, target, schema, key_cols, ordering))
+    # Many tasks may have found the current rows, each with few of them; files need not be as many.
+    append_batch(current.hint("rebalance", *key_cols), target)
     spark.createDataFrame([(f.rsplit("/", 1)[1],) for f in old], "folder string").coalesce(1).write.mode(
         "append").parquet(_superseded(target))
     for folder in _written.intersection(old):

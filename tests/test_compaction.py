@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from benefitlens.operators import snapshots
 from benefitlens.streaming import merge
 
 SCHEMA = "k int, v int, w string"
@@ -49,6 +50,15 @@ def test_compaction_keeps_current_rows_only(spark, monkeypatch):
     assert read(spark, target) == wanted and len(merge.superseded_folders(spark, target)) == 2
 
 
+def test_compaction_by_many_tasks_leaves_few_files(spark, monkeypatch):
+    monkeypatch.setattr(snapshots, "ROWS_PER_TASK", 5)
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/kept"
+    add(spark, target, *((k, k, "a") for k in range(200)))
+    rows, rows_after, files, files_after = compact(spark, target)
+    assert rows == rows_after == 200 and files_after <= files
+    assert len(read(spark, target)) == 200
+
+
 def test_stopped_compaction_changes_nothing(spark, monkeypatch):
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/kept"
     add(spark, target, (1, 1, "a"), (1, 3, "b"))
