@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -45,6 +45,12 @@ def year_slice(df: DataFrame, year: int, date_col: str = "file_date") -> DataFra
 ROWS_PER_TASK = 1_000_000
 
 
+def extra_tasks(spark: SparkSession, rows: int) -> int:
+    """Tasks for so many ``rows`` if the session's shuffle partitions are too few, else 0."""
+    tasks = -(-rows // ROWS_PER_TASK)
+    return tasks if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else 0
+
+
 def keep_first(df: DataFrame, key_cols: Sequence[str], ordering: Sequence[Column],
                rows: int | None = None) -> DataFrame:
     """One row per key: the first by ``ordering``; NULL keys group together.
@@ -57,9 +63,8 @@ def keep_first(df: DataFrame, key_cols: Sequence[str], ordering: Sequence[Column
     from pyspark.sql import Window
 
     w = Window.partitionBy(*key_cols).orderBy(*ordering)
-    tasks = -(-(df.count() if rows is None else rows) // ROWS_PER_TASK)
-    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = df.repartition(tasks, *key_cols) if tasks > usual else df.repartition(*key_cols)
+    tasks = extra_tasks(df.sparkSession, df.count() if rows is None else rows)
+    dealt = df.repartition(tasks, *key_cols) if tasks else df.repartition(*key_cols)
     return (dealt.withColumn("__rn", F.row_number().over(w))
             .where(F.col("__rn") == 1).drop("__rn"))
 

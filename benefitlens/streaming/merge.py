@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from benefitlens.operators.snapshots import keep_first
+from benefitlens.operators.snapshots import extra_tasks, keep_first
 from benefitlens.sources.runs import delete_folder
 
 
@@ -90,8 +90,9 @@ def compact(spark: SparkSession, target: str, schema: T.StructType, key_cols: Se
         return 0, 0, 0, 0
     rows, files = size(old)
     current = finish(current_rows(spark, target, schema, key_cols, ordering))
-    # Many tasks may have found the current rows, each with few of them; files need not be as many.
-    append_batch(current.hint("rebalance", *key_cols), target)
+    if extra_tasks(spark, rows):  # Files need not be as many as these.
+        current = current.hint("rebalance", *key_cols)
+    append_batch(current, target)
     spark.createDataFrame([(f.rsplit("/", 1)[1],) for f in old], "folder string").coalesce(1).write.mode(
         "append").parquet(_superseded(target))
     for folder in _written.intersection(old):
